@@ -65,3 +65,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_root(spark: SparkSession, name: str) -> str:
+    """A stable folder for the published output of job ``name`` under the shared checkpoint folder."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/meridian-output/{name}"

@@ -45,7 +45,7 @@ def collapse_copies(projected: DataFrame, keep_ids: bool = True) -> DataFrame:
     return out
 
 
-def _in_range_rows(df: DataFrame) -> DataFrame:
+def in_range_rows(df: DataFrame) -> DataFrame:
     return df.where(
         in_range(F.col("pickup_latitude"), F.col("pickup_longitude"))
         & in_range(F.col("dropoff_latitude"), F.col("dropoff_longitude"))
@@ -57,21 +57,17 @@ def _side(df: DataFrame, prefix: str, extra: list[str] | None = None) -> DataFra
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-def _two_end_join(
-    weighted: DataFrame,
-    grid,
-    window_s: int | None,
-    condition,
-    extra: list[str] | None = None,
-) -> DataFrame:
-    """Pairs (a, b) with a's dropoff near b's pickup and b's dropoff near a's pickup.
+def keyed_sides(weighted: DataFrame, grid, window_s: int | None, extra: list[str] | None = None):
+    """The two join inputs of a two-end pair join and their key columns.
 
-    ``grid`` supplies ``own_cell`` and ``neighbour_cells``; ``window_s`` adds the
-    time-bucket key for ``a.dropoff < b.pickup < a.dropoff + window_s``;
-    ``condition(a, b)`` is the exact test on the joined row.
+    The to-side ``a_*`` copies its dropoff into the neighbouring cells (and, with a
+    window, its dropoff bucket into the next bucket); the back-side ``b_*`` copies
+    its own dropoff the same way.  Keys are ``t`` (with a window), ``xb, xl`` for
+    the cell of b's pickup and ``yb, yl`` for the cell of a's pickup.
     """
     a = _side(weighted, "a_", extra)
     b = _side(weighted, "b_", extra)
+
     def ac(c: str) -> Column:
         return F.col("a_" + c)
 
@@ -94,6 +90,7 @@ def _two_end_join(
         a_key = a_key.withColumn("t", F.col("dt") + time_bucket(ac("dropoff_s"), window_s)).drop("dt")
         b_key = b_key.withColumn("t", time_bucket(bc("pickup_s"), window_s))
         keys = ["t", *keys]
+
     def flat(df: DataFrame) -> DataFrame:
         return df.select(
             *[c for c in df.columns if c not in ("x", "y")],
@@ -103,14 +100,42 @@ def _two_end_join(
             F.col("y.lon").alias("yl"),
         )
 
-    joined = flat(a_key).join(flat(b_key), keys, "inner")
+    return flat(a_key), flat(b_key), keys
+
+
+def pair_condition(condition, window_s: int | None) -> Column:
+    """The exact test on a joined row: ``condition(a, b)`` plus the strict time window."""
+
+    def ac(c: str) -> Column:
+        return F.col("a_" + c)
+
+    def bc(c: str) -> Column:
+        return F.col("b_" + c)
+
     cond = condition(ac, bc)
     if window_s is not None:
         cond = (ac("dropoff_s") < bc("pickup_s")) & (bc("pickup_s") < ac("dropoff_s") + F.lit(window_s)) & cond
-    return joined.where(cond).drop(*keys)
+    return cond
+
+
+def _two_end_join(
+    weighted: DataFrame,
+    grid,
+    window_s: int | None,
+    condition,
+    extra: list[str] | None = None,
+) -> DataFrame:
+    """Pairs (a, b) with a's dropoff near b's pickup and b's dropoff near a's pickup.
+
+    ``grid`` supplies ``own_cell`` and ``neighbour_cells``; ``window_s`` adds the
+    time-bucket key for ``a.dropoff < b.pickup < a.dropoff + window_s``;
+    ``condition(a, b)`` is the exact test on the joined row.
+    """
+    a_key, b_key, keys = keyed_sides(weighted, grid, window_s, extra)
+    return a_key.join(b_key, keys, "inner").where(pair_condition(condition, window_s)).drop(*keys)
 
 
-def _radius_condition(radius_m: float):
+def radius_condition(radius_m: float):
     r = F.lit(float(radius_m))
 
     def cond(ac, bc) -> Column:
@@ -121,7 +146,7 @@ def _radius_condition(radius_m: float):
     return cond
 
 
-def _check_radius(radius_m: float) -> None:
+def check_radius(radius_m: float) -> None:
     if radius_m is None or not radius_m > 0:
         raise ValueError(f"radius must be positive, got {radius_m}")
 
@@ -138,9 +163,9 @@ def return_pairs(
     ``projected`` has ``trip_id``, ``pickup_s``, ``dropoff_s`` and the four
     coordinates of valid trips.  With ``window_s=None`` there is no time test.
     """
-    _check_radius(radius_m)
-    weighted = collapse_copies(_in_range_rows(projected), keep_ids)
-    pairs = _two_end_join(weighted, RadiusGrid(radius_m), window_s, _radius_condition(radius_m), extra)
+    check_radius(radius_m)
+    weighted = collapse_copies(in_range_rows(projected), keep_ids)
+    pairs = _two_end_join(weighted, RadiusGrid(radius_m), window_s, radius_condition(radius_m), extra)
     return pairs.withColumn("n", F.col("a_w") * F.col("b_w"))
 
 
@@ -171,7 +196,7 @@ def return_trip_count_by_radius(
     if not radii_m:
         raise ValueError("at least one radius is needed")
     for r in radii_m:
-        _check_radius(r)
+        check_radius(r)
     pairs = return_pairs(projected, max(radii_m), window_s, keep_ids=False)
     there = haversine_m(F.col("a_dropoff_latitude"), F.col("a_dropoff_longitude"), F.col("b_pickup_latitude"), F.col("b_pickup_longitude"))
     back = haversine_m(F.col("b_dropoff_latitude"), F.col("b_dropoff_longitude"), F.col("a_pickup_latitude"), F.col("a_pickup_longitude"))
@@ -240,7 +265,7 @@ def bbox_join(projected: DataFrame, widths: DataFrame) -> DataFrame:
             & (F.abs(bc("dropoff_longitude") - ac("pickup_longitude")) < F.lit(w_lon))
         )
 
-    rows = collapse_copies(_in_range_rows(projected), keep_ids=True)
+    rows = collapse_copies(in_range_rows(projected), keep_ids=True)
     pairs = _two_end_join(rows, grid, None, cond).withColumn("n", F.col("a_w") * F.col("b_w"))
     return unfold_pairs(pairs)
 
@@ -312,12 +337,12 @@ def approx_return_trip_count(
     the estimate, the exact count is returned instead.  Two small driver-side
     numbers decide that; no rows leave the cluster.
     """
-    _check_radius(radius_m)
+    check_radius(radius_m)
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    weighted = collapse_copies(_in_range_rows(projected), keep_ids=False)
+    weighted = collapse_copies(in_range_rows(projected), keep_ids=False)
     sampled = weighted.withColumn("_pick", F.rand(seed) < F.lit(fraction))
-    pairs = _two_end_join(sampled, RadiusGrid(radius_m), window_s, _radius_condition(radius_m), ["_pick"])
+    pairs = _two_end_join(sampled, RadiusGrid(radius_m), window_s, radius_condition(radius_m), ["_pick"])
     pairs = pairs.where(F.col("a__pick")).withColumn("n", F.col("a_w") * F.col("b_w"))
     per_to = pairs.groupBy(*[F.col("a_" + c) for c in ["pickup_s", "dropoff_s", *POINT_COLUMNS]]).agg(F.sum("n").alias("k"))
     s = per_to.agg(F.sum("k").alias("s1"), F.sum(F.col("k") * F.col("k")).alias("s2")).collect()[0]

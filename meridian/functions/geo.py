@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mean Earth radius in metres used by every distance in this package.
@@ -94,26 +94,23 @@ class RadiusGrid:
     def lon_cell(self, lon: Column, n: Column) -> Column:
         return F.pmod(F.floor((lon + F.lit(180.0)) * n.cast("double") / F.lit(360.0)).cast("bigint"), n)
 
-    def own_cell(self, lat: Column, lon: Column) -> Column:
-        """``struct(band, lon)`` of the point in its own band's grid."""
-        b = self.band(lat)
-        return F.struct(b.alias("band"), self.lon_cell(lon, self.lon_cells(b)).alias("lon"))
-
-    def neighbour_cells(self, lat: Column, lon: Column) -> Column:
-        """Array of the distinct cells, in neighbouring bands' grids, that can hold a point within the radius."""
-        b = self.band(lat)
-        cells = []
-        for db in (-1, 0, 1):
-            j = b + F.lit(db)
-            n = self.lon_cells(j)
-            c = F.floor((lon + F.lit(180.0)) * n.cast("double") / F.lit(360.0)).cast("bigint")
-            for dl in (-1, 0, 1):
-                cell = F.struct(j.alias("band"), F.pmod(c + F.lit(dl), n).alias("lon"))
-                if dl == 0:
-                    cells.append(cell)
-                else:
-                    cells.append(F.when(n > F.lit(1), cell))
-        return F.filter(F.array(*cells), lambda x: x.isNotNull())
+    def with_own_cell(self, df: DataFrame, lat: str, lon: str, band_out: str, lon_out: str) -> DataFrame:
+        """Adds the point's cell in its own band's grid."""
+        df = df.withColumn(band_out, self.band(F.col(lat)))
+        return df.withColumn(lon_out, self.lon_cell(F.col(lon), self.lon_cells(F.col(band_out))))
+
+    def with_neighbour_cells(self, df: DataFrame, lat: str, lon: str, band_out: str, lon_out: str) -> DataFrame:
+        """One row per cell, in the neighbouring bands' grids, that can hold a point within the radius.
+
+        Each step is a small expression, so the expansion stays in generated code.
+        """
+        offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
+        df = df.withColumn("_db", F.explode(offsets))
+        df = df.withColumn(band_out, self.band(F.col(lat)) + F.col("_db")).drop("_db")
+        df = df.withColumn("_n", self.lon_cells(F.col(band_out)))
+        df = df.withColumn("_c", F.floor((F.col(lon) + F.lit(180.0)) * F.col("_n").cast("double") / F.lit(360.0)).cast("bigint"))
+        df = df.withColumn("_dl", F.explode(offsets)).where((F.col("_n") > F.lit(1)) | (F.col("_dl") == F.lit(0)))
+        return df.withColumn(lon_out, F.pmod(F.col("_c") + F.col("_dl"), F.col("_n"))).drop("_n", "_c", "_dl")
 
 
 class BoxGrid:
@@ -123,15 +120,13 @@ class BoxGrid:
         self.inv_lat = inv_lat
         self.inv_lon = inv_lon
 
-    def own_cell(self, lat: Column, lon: Column) -> Column:
-        return F.struct(floor_cell(lat, self.inv_lat).alias("band"), floor_cell(lon, self.inv_lon).alias("lon"))
-
-    def neighbour_cells(self, lat: Column, lon: Column) -> Column:
-        b, c = floor_cell(lat, self.inv_lat), floor_cell(lon, self.inv_lon)
-        return F.array(
-            *[
-                F.struct((b + F.lit(i)).alias("band"), (c + F.lit(j)).alias("lon"))
-                for i in (-1, 0, 1)
-                for j in (-1, 0, 1)
-            ]
-        )
+    def with_own_cell(self, df: DataFrame, lat: str, lon: str, band_out: str, lon_out: str) -> DataFrame:
+        df = df.withColumn(band_out, floor_cell(F.col(lat), self.inv_lat))
+        return df.withColumn(lon_out, floor_cell(F.col(lon), self.inv_lon))
+
+    def with_neighbour_cells(self, df: DataFrame, lat: str, lon: str, band_out: str, lon_out: str) -> DataFrame:
+        offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
+        df = df.withColumn("_di", F.explode(offsets))
+        df = df.withColumn(band_out, floor_cell(F.col(lat), self.inv_lat) + F.col("_di")).drop("_di")
+        df = df.withColumn("_dj", F.explode(offsets))
+        return df.withColumn(lon_out, floor_cell(F.col(lon), self.inv_lon) + F.col("_dj")).drop("_dj")

@@ -29,6 +29,11 @@ from pyspark.sql import functions as F
 from meridian.functions.geo import CELL_SLACK, BoxGrid, RadiusGrid, haversine_m, in_range
 from meridian.functions.timecols import EIGHT_HOURS_S, epoch_day, floor_div, time_bucket
 
+# Both sides of a pair join grow with the data, so neither is broadcast on a size
+# estimate.  A sort-merge join shuffles both on the cell key, spills when a
+# crowded cell does not fit in memory, and adaptive execution splits skewed cells.
+PAIR_JOIN_STRATEGY = "merge"
+
 POINT_COLUMNS = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
 
 
@@ -74,33 +79,17 @@ def keyed_sides(weighted: DataFrame, grid, window_s: int | None, extra: list[str
     def bc(c: str) -> Column:
         return F.col("b_" + c)
 
-    a_key = a.select(
-        "*",
-        F.explode(grid.neighbour_cells(ac("dropoff_latitude"), ac("dropoff_longitude"))).alias("x"),
-        grid.own_cell(ac("pickup_latitude"), ac("pickup_longitude")).alias("y"),
-    )
-    b_key = b.select(
-        "*",
-        grid.own_cell(bc("pickup_latitude"), bc("pickup_longitude")).alias("x"),
-        F.explode(grid.neighbour_cells(bc("dropoff_latitude"), bc("dropoff_longitude"))).alias("y"),
-    )
+    a_key = grid.with_neighbour_cells(a, "a_dropoff_latitude", "a_dropoff_longitude", "xb", "xl")
+    a_key = grid.with_own_cell(a_key, "a_pickup_latitude", "a_pickup_longitude", "yb", "yl")
+    b_key = grid.with_own_cell(b, "b_pickup_latitude", "b_pickup_longitude", "xb", "xl")
+    b_key = grid.with_neighbour_cells(b_key, "b_dropoff_latitude", "b_dropoff_longitude", "yb", "yl")
     keys = ["xb", "xl", "yb", "yl"]
     if window_s is not None:
         a_key = a_key.withColumn("dt", F.explode(F.array(F.lit(0), F.lit(1))))
         a_key = a_key.withColumn("t", F.col("dt") + time_bucket(ac("dropoff_s"), window_s)).drop("dt")
         b_key = b_key.withColumn("t", time_bucket(bc("pickup_s"), window_s))
         keys = ["t", *keys]
-
-    def flat(df: DataFrame) -> DataFrame:
-        return df.select(
-            *[c for c in df.columns if c not in ("x", "y")],
-            F.col("x.band").alias("xb"),
-            F.col("x.lon").alias("xl"),
-            F.col("y.band").alias("yb"),
-            F.col("y.lon").alias("yl"),
-        )
-
-    return flat(a_key), flat(b_key), keys
+    return a_key, b_key, keys
 
 
 def pair_condition(condition, window_s: int | None) -> Column:
@@ -132,7 +121,7 @@ def _two_end_join(
     ``condition(a, b)`` is the exact test on the joined row.
     """
     a_key, b_key, keys = keyed_sides(weighted, grid, window_s, extra)
-    return a_key.join(b_key, keys, "inner").where(pair_condition(condition, window_s)).drop(*keys)
+    return a_key.join(b_key.hint(PAIR_JOIN_STRATEGY), keys, "inner").where(pair_condition(condition, window_s)).drop(*keys)
 
 
 def radius_condition(radius_m: float):

@@ -168,7 +168,7 @@ def search(
     while True:
         if pending is not None:
             hit = frontier.join(pending, (frontier["key"] == pending["key"]) & (frontier["actor_id"] == pending["target"]), "inner")
-            found = cut_lineage(hit.select(pending["key"], pending["target"], F.lit(depth).cast("bigint").alias("distance")))
+            found = hit.select(pending["key"], pending["target"], F.lit(depth).cast("bigint").alias("distance"))
             result.found.append(found)
             pending = cut_lineage(pending.join(found.select("key", "target"), ["key", "target"], "left_anti"))
             if pending.isEmpty():

@@ -44,26 +44,21 @@ RELATIONS = {
     "lineitem.tbl": ("lineitem", LINEITEM_FIELDS),
 }
 
-# Whole-field patterns; \A and \z anchor at the very ends, so a stray carriage return never passes.
-_INT_PATTERN = r"\A-?[0-9]+\z"
-_DEC_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
-_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
-def _typed(field: Column, kind: str) -> tuple[Column, Column]:
-    """(value, ok) for one text field."""
-    if kind == "str":
-        return field, F.lit(True)
-    if kind in ("long", "int"):
-        value = field.try_cast("bigint" if kind == "long" else "int")
-        return value, field.rlike(_INT_PATTERN) & value.isNotNull()
-    if kind == "dec":
-        value = field.try_cast("decimal(15,2)")
-        return value, field.rlike(_DEC_PATTERN) & value.isNotNull()
-    if kind == "date":
-        value = F.try_to_date(field, "yyyy-MM-dd")
-        return value, field.rlike(_DATE_PATTERN) & value.isNotNull()
-    raise ValueError(f"unknown field kind {kind}")
+# Text shape of each field kind; a line's fields, joined by "|", must match as a whole.
+_SHAPES = {
+    "long": r"-?[0-9]+",
+    "int": r"-?[0-9]+",
+    "dec": r"-?[0-9]+(?:\.[0-9]{1,2})?",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "str": r"[^|]*",
+}
+
+_TYPES = {"long": "bigint", "int": "int", "dec": "decimal(15,2)", "date": "date"}
+
+
+def line_pattern(fields: list[tuple[str, str]]) -> str:
+    """Anchored pattern for the text before the final ``|`` of a good line."""
+    return r"\A" + r"\|".join(_SHAPES[kind] for _, kind in fields) + r"\z"
 
 
 @dataclass
@@ -75,26 +70,45 @@ class ParsedText:
 
 
 def parse_tbl_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> ParsedText:
-    """Parse ``(file_name, line_no, line)`` rows of one relation."""
+    """Parse ``(file_name, line_no, line)`` rows of one relation.
+
+    One anchored pattern checks the number of fields and the text shape of every
+    field at once; checked casts then test ranges (64 or 32 bits,
+    ``decimal(15,2)``) and that dates are real calendar days.
+    """
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
     t = F.col("_text")
     body = F.expr("substring(_text, 1, length(_text) - 1)")
     staged = staged.select(
-        "*",
-        t.endswith("|").alias("_ends"),
+        "file_name",
+        "line_no",
+        "line",
+        (F.coalesce(t.endswith("|"), F.lit(False)) & F.coalesce(body.rlike(line_pattern(fields)), F.lit(False))).alias("_shaped"),
         F.split(body, r"\|", -1).alias("_parts"),
     )
-    ok = F.coalesce(F.col("_ends"), F.lit(False)) & (F.size("_parts") == F.lit(len(fields)))
+    shaped = F.col("_shaped")
     values = []
+    ok = shaped
     for i, (name, kind) in enumerate(fields):
-        value, good = _typed(F.get(F.col("_parts"), i), kind)
+        field = F.get(F.col("_parts"), i)
+        if kind == "str":
+            values.append(field.alias(name))
+            continue
+        value = field.try_cast(_TYPES[kind])
         values.append(value.alias(name))
-        ok = ok & F.coalesce(good, F.lit(False))
-    parsed = staged.select("file_name", "line_no", "line", ok.alias("_ok"), *values)
-    rows = parsed.where(F.col("_ok")).select("line_no", *[name for name, _ in fields])
-    rejected = parsed.where(~F.col("_ok")).select("file_name", "line_no", "line")
+        ok = ok & value.isNotNull()
+    parsed = staged.select(
+        F.coalesce(ok, F.lit(False)).alias("_ok"),
+        F.struct(F.col("line_no"), *values).alias("_row"),
+        F.struct("file_name", "line_no", "line").alias("_bad"),
+    )
+    # Rows leave through a generator rather than a filter on _ok, which the
+    # optimizer would push below the projections, repeating the split and every
+    # cast per field.
+    rows = parsed.select(F.inline(F.when(F.col("_ok"), F.array(F.col("_row")))))
+    rejected = parsed.select(F.inline(F.when(~F.col("_ok"), F.array(F.col("_bad")))))
     return ParsedText(rows=rows, rejected=rejected)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -63,9 +64,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     A reliable checkpoint survives the loss of the executor that computed it.
+    Writing the checkpoint files runs a second job over the data; persisting it
+    first lets that job read the computed partitions instead of recomputing
+    them.  The cached copy is dropped once the files are written.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out
 
 
 def output_root(spark: SparkSession, name: str) -> str:

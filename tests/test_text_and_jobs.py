@@ -114,3 +114,19 @@ def test_upsert_laws(spark, data_root):
     assert once.count() == n_ids
     assert_same_rows(frame_rows(once), frame_rows(twice))
     assert_same_rows(frame_rows(once), frame_rows(batched))
+
+
+def test_actor_distance_job_writes_in_order(spark, data_root):
+    from meridian.operators import graph as g
+    from meridian.sources.edge_list import read_credits_table
+    from meridian.sources.tables import table_path
+
+    base = f"{data_root}/odd"
+    credits = read_credits_table(spark, table_path(base, "cast_credits"))
+    requests = read_table(spark, base, "distance_requests")
+    root = scratch_path(spark, "distance-job-test")
+    answers = {r["query_id"]: r["distance"] for r in jobs.distance_job(spark, credits, requests, root).collect()}
+    written = [r["value"] for r in read_results(spark, root).orderBy("line_no").collect()]
+    assert written == [str(answers[q]) for q in sorted(answers)]
+    direct = {r["query_id"]: r["distance"] for r in g.distances(g.CreditGraph(credits), requests).collect()}
+    assert direct == answers

@@ -85,11 +85,21 @@ def undirected_edges(edges_uv: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
+# Largest frontier, in rows, sent to every task instead of shuffled.  Each
+# frontier is checkpointed and counted before it is joined, so the size is
+# measured, not estimated; larger frontiers take a shuffle join.
+BROADCAST_ROWS = 500_000
+
+
+def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
+    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
+
+
 class CreditGraph:
     """Credits held twice, hash-partitioned by actor and by movie and checkpointed.
 
-    Each level's joins then shuffle only the frontier; the credit side keeps its
-    partitioning.
+    Each level's joins then shuffle only the frontier, or broadcast it when its
+    measured size is small; the credit side keeps its partitioning.
     """
 
     def __init__(self, edges: DataFrame, partitions: int | None = None):
@@ -102,22 +112,29 @@ class CreditGraph:
     def actors(self) -> DataFrame:
         return self.by_actor.select("actor_id").distinct()
 
-    def movies_of(self, frontier: DataFrame, prev_movies: DataFrame | None) -> DataFrame:
+    def movies_of(
+        self, frontier: DataFrame, prev_movies: DataFrame | None, frontier_rows: int | None = None, prev_rows: int | None = None
+    ) -> DataFrame:
         """New ``(key, movie_id, via)`` for a frontier ``(key, actor_id)``; ``via`` is the smallest frontier actor."""
         m = (
-            frontier.select("key", "actor_id")
-            .join(self.by_actor, "actor_id")
+            self.by_actor.join(_maybe_broadcast(frontier.select("key", "actor_id"), frontier_rows), "actor_id")
             .groupBy("key", "movie_id")
             .agg(F.min("actor_id").alias("via"))
         )
         if prev_movies is not None:
-            m = m.join(prev_movies.select("key", "movie_id"), ["key", "movie_id"], "left_anti")
+            m = m.join(_maybe_broadcast(prev_movies.select("key", "movie_id"), prev_rows), ["key", "movie_id"], "left_anti")
         return m
 
-    def actors_of(self, movies: DataFrame, frontier: DataFrame) -> DataFrame:
+    def actors_of(
+        self, movies: DataFrame, frontier: DataFrame, movie_rows: int | None = None, frontier_rows: int | None = None
+    ) -> DataFrame:
         """Next level ``(key, actor_id, parent)``: actors of the new movies not on the frontier."""
-        a = movies.join(self.by_movie, "movie_id").groupBy("key", "actor_id").agg(F.min("via").alias("parent"))
-        return a.join(frontier.select("key", "actor_id"), ["key", "actor_id"], "left_anti")
+        a = (
+            self.by_movie.join(_maybe_broadcast(movies, movie_rows), "movie_id")
+            .groupBy("key", "actor_id")
+            .agg(F.min("via").alias("parent"))
+        )
+        return a.join(_maybe_broadcast(frontier.select("key", "actor_id"), frontier_rows), ["key", "actor_id"], "left_anti")
 
 
 @dataclass
@@ -161,6 +178,7 @@ def search(
     )
     result = SearchResult(levels=[level0])
     frontier, prev_movies = level0, None
+    frontier_rows, prev_rows = level0.count(), None
     pending = None
     if targets is not None:
         pending = cut_lineage(targets.select("key", F.col("target").cast("bigint")).distinct())
@@ -176,14 +194,17 @@ def search(
             frontier = frontier.join(pending.select("key").distinct(), "key", "left_semi")
         if max_levels is not None and depth >= max_levels:
             break
-        movies = cut_lineage(graph.movies_of(frontier, prev_movies))
-        nxt = graph.actors_of(movies, frontier)
+        movies = cut_lineage(graph.movies_of(frontier, prev_movies, frontier_rows, prev_rows))
+        movie_rows = movies.count()
+        nxt = graph.actors_of(movies, frontier, movie_rows, frontier_rows)
         nxt = cut_lineage(nxt.select("key", "actor_id", "parent", F.lit(depth + 1).cast("bigint").alias("distance")))
-        if nxt.isEmpty():
+        next_rows = nxt.count()
+        if next_rows == 0:
             break
         depth += 1
         result.levels.append(nxt)
         frontier, prev_movies = nxt, movies
+        frontier_rows, prev_rows = next_rows, movie_rows
     return result
 
 
@@ -251,12 +272,14 @@ def bidirectional_distances(graph: CreditGraph, requests: DataFrame) -> DataFram
     )
     visited = frontier
     prev_movies = None
+    frontier_rows, prev_rows = frontier.count(), None
     open_q = cut_lineage(asked.select("query_id"))
     answers = []
     depth = 0
     while not open_q.isEmpty():
-        movies = cut_lineage(graph.movies_of(frontier, prev_movies))
-        nxt = graph.actors_of(movies, frontier)
+        movies = cut_lineage(graph.movies_of(frontier, prev_movies, frontier_rows, prev_rows))
+        movie_rows = movies.count()
+        nxt = graph.actors_of(movies, frontier, movie_rows, frontier_rows)
         nxt = cut_lineage(nxt.select("key", "actor_id", F.lit(depth + 1).cast("bigint").alias("distance")))
         depth += 1
         new = nxt.select(F.floor(F.col("key") / 2).cast("bigint").alias("query_id"), F.pmod(F.col("key"), F.lit(2)).alias("side"), "actor_id", F.col("distance").alias("dn"))
@@ -271,8 +294,10 @@ def bidirectional_distances(graph: CreditGraph, requests: DataFrame) -> DataFram
         alive = nxt.select(F.floor(F.col("key") / 2).cast("bigint").alias("query_id"), F.pmod(F.col("key"), F.lit(2)).alias("side")).distinct()
         both_alive = alive.groupBy("query_id").agg(F.count(F.lit(1)).alias("sides")).where(F.col("sides") == 2).select("query_id")
         open_q = cut_lineage(open_q.join(meets.select("query_id"), "query_id", "left_anti").join(both_alive, "query_id", "left_semi"))
-        frontier = nxt.join(open_q.select((F.col("query_id") * 2).alias("key")).unionByName(open_q.select((F.col("query_id") * 2 + 1).alias("key"))), "key", "left_semi")
-        prev_movies = movies
+        frontier = cut_lineage(
+            nxt.join(open_q.select((F.col("query_id") * 2).alias("key")).unionByName(open_q.select((F.col("query_id") * 2 + 1).alias("key"))), "key", "left_semi")
+        )
+        frontier_rows, prev_movies, prev_rows = frontier.count(), movies, movie_rows
     found = spark.createDataFrame([], "query_id bigint, distance bigint")
     for a in answers:
         found = found.unionByName(a)
@@ -286,6 +311,11 @@ def bidirectional_distances(graph: CreditGraph, requests: DataFrame) -> DataFram
     )
 
 
+# The walk back along parents touches one row per request per step, so its
+# lineage is cut every few steps rather than at each one.
+WALK_STEPS_PER_CUT = 4
+
+
 def shortest_paths(graph: CreditGraph, requests: DataFrame) -> DataFrame:
     """``(query_id, path, distance)``: actor ids from src to dst, each predecessor the smallest one hop closer.
 
@@ -301,9 +331,9 @@ def shortest_paths(graph: CreditGraph, requests: DataFrame) -> DataFrame:
     )
     walk = cut_lineage(walk)
     max_d = walk.agg(F.max("d")).collect()[0][0] or 0
-    for _ in range(int(max_d)):
+    for step_no in range(int(max_d)):
         step = walk.join(tree, (F.col("src") == F.col("t_src")) & (F.col("cur") == F.col("t_node")), "left")
-        walk = cut_lineage(
+        walk = (
             step.select(
                 "query_id",
                 "src",
@@ -312,6 +342,8 @@ def shortest_paths(graph: CreditGraph, requests: DataFrame) -> DataFrame:
                 "d",
             )
         )
+        if step_no % WALK_STEPS_PER_CUT == WALK_STEPS_PER_CUT - 1:
+            walk = cut_lineage(walk)
     paths = walk.select(F.col("query_id").alias("p_qid"), "path")
     out = requests.join(paths, F.col("query_id") == F.col("p_qid"), "left")
     return out.select(

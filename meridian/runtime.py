@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meridian") -> SparkSession:
-    """A session with adaptive execution on, for local runs and tests."""
+    """A session with adaptive execution on, for local runs and tests.
+
+    Joins are broadcast only on sizes measured at run time: the planner's static
+    estimate comes from compressed file sizes and is no bound on a side's memory
+    size, so static broadcasting is off and adaptive execution converts a join
+    once a finished shuffle shows that one side is small.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -24,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "16MB")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -7,7 +7,7 @@ all co-actor pairs first, which would cost the square of every cast size.
 
 Searches are level-synchronous and batched: every row of a frontier carries a
 search ``key`` (a source actor, or a request and side), so all requests advance
-together in the same joins.  The driver only counts levels; frontiers stay
+together in the same joins.  The Spark driver only counts levels; frontiers stay
 distributed and every level is checkpointed to the shared checkpoint folder,
 which cuts lineage and lets a lost executor's work be recovered.
 
@@ -96,18 +96,22 @@ def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
 
 
 class CreditGraph:
-    """Credits held twice, hash-partitioned by actor and by movie and checkpointed.
-
-    Each level's joins then shuffle only the frontier, or broadcast it when its
-    measured size is small; the credit side keeps its partitioning.
+    """Distinct credits, split evenly over partitions and checkpointed once.
+
+    Each level joins its frontier to the credits.  A frontier whose measured size
+    is small is broadcast, so the credit scan runs in balanced tasks even when one
+    actor or movie holds a large share of all credits; a larger frontier takes a
+    shuffle join, where adaptive execution splits a hot key over several tasks.
+    Hash-partitioning the credits by id would instead put a prolific actor's
+    credits into a single task.
     """
 
     def __init__(self, edges: DataFrame, partitions: int | None = None):
         spark = edges.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        c = credits(edges)
-        self.by_actor = cut_lineage(c.repartition(n, "actor_id"))
-        self.by_movie = cut_lineage(c.repartition(n, "movie_id"))
+        self.credits = cut_lineage(credits(edges).repartition(n))
+        self.by_actor = self.credits
+        self.by_movie = self.credits
 
     def actors(self) -> DataFrame:
         return self.by_actor.select("actor_id").distinct()

@@ -237,7 +237,7 @@ def bbox_join(projected: DataFrame, widths: DataFrame) -> DataFrame:
     """Pairs whose ends lie within one grid width of each other in both directions; no time test.
 
     ``widths`` is the one-row table of ``grid_cell_size``; its two numbers are read
-    on the driver and used as literals.  Index cells are widened by a hair so that
+    on the Spark driver and used as literals.  Index cells are widened by a hair so that
     rounding at a cell edge cannot lose a pair; the exact test decides.
     """
     row = widths.first()
@@ -323,7 +323,7 @@ def approx_return_trip_count(
 
     Every row may be drawn.  The standard error is estimated from the sample's
     per-trip pair counts; when four standard errors exceed ``max_rel_error`` of
-    the estimate, the exact count is returned instead.  Two small driver-side
+    the estimate, the exact count is returned instead.  Two small Spark-driver-side
     numbers decide that; no rows leave the cluster.
     """
     check_radius(radius_m)

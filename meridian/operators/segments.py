@@ -174,3 +174,22 @@ def union_keys(*frames: DataFrame, name: str = "custkey") -> DataFrame:
     for other in cols[1:]:
         out = out.unionByName(other)
     return out.where(F.col(name).isNotNull()).distinct()
+
+
+def segment_quantity_distribution(lineitem: DataFrame, orders: DataFrame, customer: DataFrame) -> DataFrame:
+    """Per segment and whole-unit quantity: the number of line items, each counted per occurrence.
+
+    Line items are first counted per ``(order, units)`` map-side, so the join with
+    the segment order keys moves at most one row per order and quantity.
+    """
+    keys = segment_order_keys(orders, customer)
+    per_order = (
+        lineitem.where(F.col("l_orderkey").isNotNull() & F.col("l_quantity").isNotNull())
+        .groupBy("l_orderkey", whole_units(F.col("l_quantity")).alias("units"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        keys.join(per_order, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
+        .groupBy("segment", "units")
+        .agg(F.sum("n").cast("bigint").alias("n_items"))
+    )

@@ -85,6 +85,12 @@ def bidirectional_distance_query(spark: SparkSession, base_dir: str) -> DataFram
     return g.bidirectional_distances(_graph(spark, base_dir), _requests(spark, base_dir))
 
 
+def distance_histogram_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of requests at each co-actor distance, -1 for unreachable pairs."""
+    answers = g.bidirectional_distances(_graph(spark, base_dir), _requests(spark, base_dir))
+    return answers.groupBy("distance").agg(F.count(F.lit(1)).alias("n_requests"))
+
+
 def shortest_path_query(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = g.shortest_paths(_graph(spark, base_dir), _requests(spark, base_dir))
     return paths.select("query_id", _joined(F.col("path")).alias("path"))
@@ -219,3 +225,7 @@ FROM distance_requests q
 LEFT JOIN (r a JOIN r b ON a.node = b.node) ON a.src = q.src AND b.src = q.dst
 GROUP BY q.query_id
 """
+
+DISTANCE_HISTOGRAM_SQL = f"""
+SELECT distance, count(*) AS n_requests FROM ({ACTOR_DISTANCE_BATCH_SQL}) GROUP BY distance
+"""

@@ -74,6 +74,10 @@ def key_set_union_query(spark: SparkSession, base_dir: str, segment: str = DEFAU
     return seg.union_keys(customers, finished, name="custkey")
 
 
+def segment_quantity_distribution_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seg.segment_quantity_distribution(_lineitem(spark, base_dir), _orders(spark, base_dir), _customer(spark, base_dir))
+
+
 # Plain-SQL statements of the same results.
 
 SEGMENT_FILTER_SQL = """
@@ -151,3 +155,13 @@ SELECT c_custkey AS custkey FROM customer WHERE c_mktsegment = 'MACHINERY' AND c
 UNION
 SELECT o_custkey FROM orders WHERE o_orderstatus = 'F' AND o_custkey IS NOT NULL
 """
+
+SEGMENT_QUANTITY_DISTRIBUTION_SQL = """
+WITH segs AS (SELECT DISTINCT c_mktsegment AS segment FROM customer WHERE c_mktsegment IS NOT NULL)
+SELECT s.segment, CAST(trunc(l.l_quantity) AS BIGINT) AS units, count(*) AS n_items
+FROM segs s
+JOIN lineitem l ON l.l_quantity IS NOT NULL AND l.l_orderkey IN (
+     SELECT o_orderkey FROM orders WHERE o_custkey IN
+       (SELECT c_custkey FROM customer c WHERE c.c_mktsegment = s.segment))
+GROUP BY 1, 2
+"""

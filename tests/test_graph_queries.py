@@ -19,6 +19,7 @@ CASES = [
     (gq.actor_distance_from_sources_query, gq.ACTOR_DISTANCE_BATCH_SQL),
     (gq.bidirectional_distance_query, gq.BIDIRECTIONAL_DISTANCE_SQL),
     (gq.meeting_vertex_query, gq.MEETING_VERTEX_SQL),
+    (gq.distance_histogram_query, gq.DISTANCE_HISTOGRAM_SQL),
 ]
 
 # Their SQL statements walk paths row by row, so they run on the two smaller datasets.

@@ -17,6 +17,7 @@ CASES = [
     (sq.segment_avg_exact_query, sq.SEGMENT_AVG_EXACT_SQL),
     (sq.segment_avg_batch_query, sq.SEGMENT_AVG_BATCH_SQL),
     (sq.key_set_union_query, sq.KEY_SET_UNION_SQL),
+    (sq.segment_quantity_distribution_query, sq.SEGMENT_QUANTITY_DISTRIBUTION_SQL),
 ]
 
 

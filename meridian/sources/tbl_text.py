@@ -136,3 +136,16 @@ def line_counts(spark, paths: dict[str, str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_tbl(spark, path: str, file_name: str) -> ParsedText:
+    """Parse pipe-terminated text files at ``path`` as the relation of ``file_name`` (e.g. ``"orders.tbl"``).
+
+    ``line_no`` is a position id that increases with the line order inside each
+    file split; it identifies a line for the quarantine but is not a line count.
+    """
+    _, fields = RELATIONS[file_name]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.lit(file_name).alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+    return parse_tbl_lines(lines, fields)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import segments as seg
+from meridian.plans.segment_queries import SEGMENT_AVG_BATCH_SQL
 from meridian.runtime import cut_lineage, output_root
 from meridian.sources import tbl_text
 from meridian.sources.sinks import read_results, write_results
@@ -147,3 +148,34 @@ WHERE len(f) = 16
   AND regexp_full_match(f[12], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(f[12] AS DATE) IS NOT NULL
   AND regexp_full_match(f[13], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(f[13] AS DATE) IS NOT NULL
 """
+
+SEGMENT_AVG_TEXT_JOB_SQL = f"""
+WITH customer AS ({TBL_SCAN_CUSTOMER_SQL}),
+orders AS ({TBL_SCAN_ORDERS_SQL}),
+lineitem AS ({TBL_SCAN_LINEITEM_SQL}),
+per_seg AS (
+  SELECT s.segment, sum(trunc(l.l_quantity)) AS total, count(l.l_quantity) AS n
+  FROM (SELECT DISTINCT segment FROM segment_requests WHERE segment IS NOT NULL) s
+  JOIN lineitem l ON l.l_orderkey IN (
+       SELECT o_orderkey FROM orders WHERE o_custkey IN
+         (SELECT c_custkey FROM customer c WHERE c.c_mktsegment = s.segment))
+  GROUP BY s.segment)
+SELECT r.query_id, r.segment, CAST(floor(CAST(p.total AS DOUBLE) / nullif(p.n, 0) * 100) AS BIGINT) AS avg_x100
+FROM segment_requests r LEFT JOIN per_seg p ON p.segment = r.segment
+"""
+
+TPCH_TEXT_LOAD_SQL = f"""
+WITH loaded AS (
+  SELECT 'customer.tbl' AS file_name, count(*) AS n_loaded FROM ({TBL_SCAN_CUSTOMER_SQL})
+  UNION ALL SELECT 'orders.tbl', count(*) FROM ({TBL_SCAN_ORDERS_SQL})
+  UNION ALL SELECT 'lineitem.tbl', count(*) FROM ({TBL_SCAN_LINEITEM_SQL})),
+total AS (SELECT file_name, count(*) AS n_lines FROM tpch_lines GROUP BY file_name)
+SELECT t.file_name, t.n_lines, l.n_loaded, t.n_lines - l.n_loaded AS n_rejected
+FROM total t JOIN loaded l USING (file_name)
+"""
+
+ORDERED_RESULT_SINK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY query_id) AS BIGINT) AS line_no,
+       coalesce(CAST(avg_x100 AS VARCHAR), 'NULL') AS value
+FROM ({SEGMENT_AVG_BATCH_SQL})
+"""

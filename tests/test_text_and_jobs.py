@@ -130,3 +130,19 @@ def test_actor_distance_job_writes_in_order(spark, data_root):
     assert written == [str(answers[q]) for q in sorted(answers)]
     direct = {r["query_id"]: r["distance"] for r in g.distances(g.CreditGraph(credits), requests).collect()}
     assert direct == answers
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_segment_text_job_matches_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    got = frame_rows(xq.segment_avg_text_job_query(spark, base))
+    assert_same_rows(got, duckdb_rows(xq.SEGMENT_AVG_TEXT_JOB_SQL, base, ["tpch_lines", "segment_requests"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_write_jobs_match_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    tables = ["tpch_lines", "segment_requests", "customer", "orders", "lineitem", "taxi_trips"]
+    assert_same_rows(frame_rows(xq.tpch_text_load_query(spark, base)), duckdb_rows(xq.TPCH_TEXT_LOAD_SQL, base, tables))
+    assert_same_rows(frame_rows(xq.ordered_result_sink_query(spark, base)), duckdb_rows(xq.ORDERED_RESULT_SINK_SQL, base, tables))
+    assert_same_rows(frame_rows(jobs.trips_upsert(spark, base)), duckdb_rows(jobs.TRIPS_UPSERT_SQL, base, tables))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.geo import CELL_SLACK, BoxGrid, RadiusGrid, haversine_m, in_range
 from meridian.functions.timecols import EIGHT_HOURS_S, epoch_day, floor_div, time_bucket
+from meridian.operators.trips import grid_widths
 
 # Both sides of a pair join grow with the data, so neither is broadcast on a size
 # estimate.  A sort-merge join shuffles both on the cell key, spills when a
@@ -240,10 +241,10 @@ def bbox_join(projected: DataFrame, widths: DataFrame) -> DataFrame:
     on the Spark driver and used as literals.  Index cells are widened by a hair so that
     rounding at a cell edge cannot lose a pair; the exact test decides.
     """
-    row = widths.first()
-    if row is None:
+    w = grid_widths(widths)
+    if w is None:
         return projected.sparkSession.createDataFrame([], "to_trip_id bigint, back_trip_id bigint")
-    w_lat, w_lon = float(row["w_lat"]), float(row["w_lon"])
+    w_lat, w_lon = w
     grid = BoxGrid(F.lit(1.0 / (w_lat * (1 + CELL_SLACK))), F.lit(1.0 / (w_lon * (1 + CELL_SLACK))))
 
     def cond(ac, bc) -> Column:

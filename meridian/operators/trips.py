@@ -95,22 +95,25 @@ def grid_cell_size(valid: DataFrame, radius_m: float = 100.0) -> DataFrame:
     )
 
 
-def with_grid_widths(df: DataFrame, widths: DataFrame) -> DataFrame:
-    """Attaches the one-row width table and its reciprocals to every row.
-
-    ``widths`` holds at most one row by construction, so the broadcast is bounded.
-    """
-    w = widths.select(
-        "w_lat", "w_lon", (F.lit(1.0) / F.col("w_lat")).alias("inv_lat"), (F.lit(1.0) / F.col("w_lon")).alias("inv_lon")
-    )
-    return df.crossJoin(F.broadcast(w))
+def grid_widths(widths: DataFrame) -> tuple[float, float] | None:
+    """``(w_lat, w_lon)`` of the one-row width table, read on the Spark driver; None when it is empty."""
+    row = widths.first()
+    return None if row is None else (float(row["w_lat"]), float(row["w_lon"]))
 
 
 def with_grid_cells(df: DataFrame, widths: DataFrame) -> DataFrame:
-    """Adds ``pickup_lat_cell``, ``pickup_lon_cell``, ``dropoff_lat_cell`` and ``dropoff_lon_cell``."""
-    g = with_grid_widths(df, widths)
-    inv_lat, inv_lon = F.col("inv_lat"), F.col("inv_lon")
-    return g.select(
+    """Adds ``pickup_lat_cell``, ``pickup_lon_cell``, ``dropoff_lat_cell`` and ``dropoff_lon_cell``.
+
+    The two widths become literals, so cells are plain column arithmetic with no
+    join; with no widths (no pickup latitude in range) there are no rows.
+    """
+    w = grid_widths(widths)
+    if w is None:
+        return df.where(F.lit(False)).select(
+            *df.columns, *[F.lit(None).cast("bigint").alias(c) for c in ("pickup_lat_cell", "pickup_lon_cell", "dropoff_lat_cell", "dropoff_lon_cell")]
+        )
+    inv_lat, inv_lon = F.lit(1.0 / w[0]), F.lit(1.0 / w[1])
+    return df.select(
         *df.columns,
         floor_cell(F.col("pickup_latitude"), inv_lat).alias("pickup_lat_cell"),
         floor_cell(F.col("pickup_longitude"), inv_lon).alias("pickup_lon_cell"),

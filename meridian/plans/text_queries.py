@@ -42,19 +42,24 @@ def load_tpch_text(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     lines with ``file_name`` and ``line_no``.  Counts are read back from what
     was written.
     """
-    parts = []
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).select("file_name", F.lit("lines").alias("kind"), "n")
     for file_name, (relation, _) in tbl_text.RELATIONS.items():
         parsed = tbl_text.parse_relation(lines, file_name)
         publish_parquet(parsed.rows, f"{root}/{relation}")
         publish_parquet(parsed.rejected, f"{root}/quarantine_{relation}")
-        loaded = read_latest_parquet(spark, f"{root}/{relation}").agg(F.count(F.lit(1)).alias("n_loaded"))
-        rejected = read_latest_parquet(spark, f"{root}/quarantine_{relation}").agg(F.count(F.lit(1)).alias("n_rejected"))
-        total = lines.where(F.col("file_name") == F.lit(file_name)).agg(F.count(F.lit(1)).alias("n_lines"))
-        parts.append(total.crossJoin(loaded).crossJoin(rejected).select(F.lit(file_name).alias("file_name"), "n_lines", "n_loaded", "n_rejected"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for kind, table in (("loaded", relation), ("rejected", f"quarantine_{relation}")):
+            written = read_latest_parquet(spark, f"{root}/{table}").agg(F.count(F.lit(1)).alias("n"))
+            counts = counts.unionByName(written.select(F.lit(file_name).alias("file_name"), F.lit(kind).alias("kind"), "n"))
+    known = list(tbl_text.RELATIONS)
+    return (
+        counts.where(F.col("file_name").isin(known))
+        .groupBy("file_name")
+        .agg(
+            F.sum(F.when(F.col("kind") == "lines", F.col("n")).otherwise(0)).cast("bigint").alias("n_lines"),
+            F.sum(F.when(F.col("kind") == "loaded", F.col("n")).otherwise(0)).cast("bigint").alias("n_loaded"),
+            F.sum(F.when(F.col("kind") == "rejected", F.col("n")).otherwise(0)).cast("bigint").alias("n_rejected"),
+        )
+    )
 
 
 def tpch_text_load_query(spark: SparkSession, base_dir: str) -> DataFrame:

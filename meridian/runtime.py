@@ -13,7 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meridian") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meridian", driver_memory: str | None = None
+) -> SparkSession:
     """A session with adaptive execution on, for local runs and tests.
 
     Joins are broadcast only on sizes measured at run time: the planner's static
@@ -21,8 +23,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     size, so static broadcasting is off and adaptive execution converts a join
     once a finished shuffle shows that one side is small.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -7,7 +7,7 @@ from meridian.runtime import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="meridian-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="meridian-tests", driver_memory="8g")
     yield session
 
 

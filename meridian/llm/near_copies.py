@@ -143,9 +143,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _to_first(buckets: DataFrame) -> DataFrame:
-    """``bucket, a, b``: each text ``a`` of a bucket with the bucket's first text ``b``."""
+    """``bucket, place, a, b``: each text ``a`` of a bucket with the bucket's first text ``b``."""
     first = buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").drop("last")
-    return buckets.join(first, "bucket").where("id > b").select("bucket", F.col("id").alias("a"), "b")
+    return buckets.join(first, "bucket").where("id > b").select("bucket", "place", F.col("id").alias("a"), "b")
 
 
 def copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -162,26 +162,22 @@ def copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
         return tb.per_run(column, sketches, SKETCH)
 
     rows = docs.select(F.col(key).alias("id"), sketch.asNondeterministic()(tb.utf8(text)).alias("s")).select("id", "s.digest", "s.keys")
-    rows = cut_lineage(rows)
+    rows = cut_lineage(rows.where("digest is not null"))
     # equal texts are compared once, through the first of them
-    different = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    copies = rows.select("id", "digest").join(different, "digest").where("id != first").select("id", "first")
-    firsts = rows.join(different, (rows["digest"] == different["digest"]) & (rows["id"] == different["first"])).select("id", "keys")
-    firsts = cut_lineage(firsts.dropDuplicates(["id"]))
+    rows = cut_lineage(rows.join(rows.groupBy("digest").agg(F.min("id").alias("first")), "digest"))
+    firsts = rows.where("id = first").select("id", "keys")
 
-    buckets = firsts.select("id", F.explode("keys").alias("bucket"))
-    near = cut_lineage(_to_first(buckets))
+    near = cut_lineage(_to_first(firsts.select("id", F.posexplode("keys").alias("place", "bucket"))))
     texts = docs.select(F.col(key).alias("id"), tb.utf8(text).alias("text"))
-    involved = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = cut_lineage(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]))
+    texts = cut_lineage(texts.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
     links = cut_lineage(_verified(near.select("a", "b").distinct(), texts))
-    # a text that isn't like the first of its bucket may be like another: those are dealt anew by a second key
-    apart = near.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("id"), "bucket")
-    finer = apart.join(firsts, "id").select("id", F.explode("keys").alias("key"), "bucket").where("key != bucket")
-    finer = finer.select("id", F.xxhash64(F.least("key", "bucket"), F.greatest("key", "bucket")).alias("bucket")).distinct()
-    more = _to_first(finer).select("a", "b").distinct().join(near.select("a", "b"), ["a", "b"], "left_anti")
-    links = links.union(_verified(more, texts))
-    classes = connected(links.union(copies.select("id", "first")))
+    # a text that isn't like the first of its bucket may be like another: those are dealt anew, each by three more keys
+    apart = near.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("id"), "place", "bucket").join(firsts, "id")
+    others = F.transform(F.array(*map(F.lit, (1, 2, 3))), lambda i: F.xxhash64("bucket", F.get("keys", (F.col("place") + i) % FUNCTIONS)))
+    more = _to_first(apart.select("id", "place", F.explode(others).alias("bucket"))).select("a", "b").distinct()
+    links = links.union(_verified(more.join(near.select("a", "b"), ["a", "b"], "left_anti"), texts))
+    copies = rows.where("id != first").select("id", "first")
+    classes = connected(links.union(copies))
     return docs.select(F.col(key).alias("id")).join(classes, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("class_id"))
 
 

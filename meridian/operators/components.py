@@ -24,7 +24,7 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        hung = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        hung = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = hung.groupBy("u").agg(F.min("v").alias("m"))
         joined = hung.join(least, "u")
         edges = cut_lineage(joined.select("u", F.col("m").alias("v")).union(joined.where("v != m").select("v", "m")).distinct())

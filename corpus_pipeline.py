@@ -37,7 +37,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     spaces.  A document that loses all its words goes.
     """
     cut = without_passages(docs).where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
-    text = F.when(F.col("passages.n_removed") == 0, F.col("text")).otherwise(F.decode("passages.kept", F.lit("UTF-8")))
+    text = F.when(F.col("passages.n_removed") == 0, F.col("text")).otherwise(F.decode("passages.kept", "UTF-8"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import textbatch as tb
-from meridian.llm.phrases import covered_units, earlier_windows, mixed, phrases
+from meridian.llm.phrases import covered_units, earlier_windows, keyed, mixed, phrases, unkeyed
 from meridian.sources.tables import read_table
 
 WIDTH = 100
@@ -52,10 +52,11 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", na
 
     A byte goes if a string of 100 bytes around it also starts earlier: in a row with
     a smaller key, or before it in the same text.  Strings are judged on the input.
-    A null text is empty.  A column already called ``name`` is replaced.  Rows without
-    a key are compared only with themselves.
+    A null text is empty.  A column already called ``name`` is replaced.  A null
+    key counts as the smallest.
     """
-    repeats = earlier_windows(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), tb.utf8(text).alias("text")), _byte_hashes, WIDTH, GROUP)
+    base = keyed(docs.drop(name), text, key)
+    repeats = earlier_windows(base, _byte_hashes, WIDTH, GROUP)
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -72,10 +73,9 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", na
             out.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RESULT)], fields=list(RESULT)))
         return pa.concat_arrays(out) if out else pa.array([], RESULT)
 
-    columns = [c for c in docs.columns if c != name]
-    joined = docs.select(F.struct(*columns).alias("row"), F.col(key).alias("id")).join(repeats, "id", "left")
     none = F.array().cast("array<struct<start:int,size:int>>")
-    return joined.select("row.*", cut(tb.utf8(f"row.{text}"), F.coalesce("spans", none)).alias(name))
+    joined = base.join(repeats, "id", "left").withColumn(name, cut("text", F.coalesce("spans", none)))
+    return unkeyed(joined, docs.drop(name), text, key, name)
 
 
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

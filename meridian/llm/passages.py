@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import textbatch as tb
-from meridian.llm.phrases import covered_units, earlier_windows
+from meridian.llm.phrases import covered_units, earlier_windows, keyed, unkeyed
 from meridian.sources.tables import read_table
 
 WIDTH = 50
@@ -31,10 +31,11 @@ def without_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", n
 
     A word goes if a window of 50 words around it also starts in a row with a
     smaller key.  Windows are judged on the input, not on what is left.  A null text
-    has no words.  A column already called ``name`` is replaced.  Rows without a key
-    keep all their words.
+    has no words.  A column already called ``name`` is replaced.  A null key counts as
+    the smallest.
     """
-    repeats = earlier_windows(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), tb.utf8(text).alias("text")), _word_hashes, WIDTH, GROUP)
+    base = keyed(docs.drop(name), text, key)
+    repeats = earlier_windows(base, _word_hashes, WIDTH, GROUP)
 
     @F.arrow_udf("n_words long, n_removed long, kept binary")
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -53,10 +54,9 @@ def without_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", n
             out.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RESULT)], fields=list(RESULT)))
         return pa.concat_arrays(out) if out else pa.array([], RESULT)
 
-    columns = [c for c in docs.columns if c != name]
-    joined = docs.select(F.struct(*columns).alias("row"), F.col(key).alias("id")).join(repeats, "id", "left")
     none = F.array().cast("array<struct<start:int,size:int>>")
-    return joined.select("row.*", cut(tb.utf8(f"row.{text}"), F.coalesce("spans", none)).alias(name))
+    joined = base.join(repeats, "id", "left").withColumn(name, cut("text", F.coalesce("spans", none)))
+    return unkeyed(joined, docs.drop(name), text, key, name)
 
 
 def passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

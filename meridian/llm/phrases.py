@@ -69,7 +69,8 @@ def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> Da
     """``id, spans``: the windows of each text that also start in a text with a smaller id, as ``start, size`` runs of starts.
 
     ``docs`` has ``id`` and ``text`` (bytes).  Texts without such windows have no row.
-    Joins meet one row per key on one side, so a passage that many texts share can be
+    ``id`` should not be nullable: joins then need no filter, and Spark can deal out the
+    texts once for all their uses.  Joins meet one row per key on one side, so a passage that many texts share can be
     split over tasks.
     """
 
@@ -94,9 +95,10 @@ def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> Da
                 ends = np.cumsum(sizes)
                 place = np.repeat(first - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
                 text = np.repeat(text, sizes)
-                columns = (windows[place].view(np.int64), ids[done + text], (place - bounds[text]).astype(np.int32))
+                later = np.repeat(spans.flatten().field("later").to_numpy(zero_copy_only=False), sizes)
+                columns = (windows[place].view(np.int64), ids[done + text], (place - bounds[text]).astype(np.int32), later)
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "id", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "id", "start", "later"])
 
     found = docs.select("id", "text").mapInArrow(find, "id long, trigger long, phrase long, start int, size int")
     shared = found.groupBy("trigger").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("trigger")
@@ -104,11 +106,13 @@ def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> Da
     kinds = cut_lineage(found.groupBy("trigger", "phrase").agg(F.min("id").alias("first")))
     placed = found.join(kinds, ["trigger", "phrase"])
     whole = placed.where("first < id").select("id", "start", "size")
-    several = kinds.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
-    unsure = placed.where("first = id").join(several, "trigger").groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    windows = docs.select("id", "text").join(unsure, "id").select("id", "text", "spans").mapInArrow(expand, "window long, id long, start int")
-    first = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low")
-    single = windows.join(first, "window").where("low < id").select("id", "start", F.lit(1).alias("size"))
+    # of the first texts of differing phrases around one trigger, all but the very first may repeat single windows
+    several = kinds.groupBy("trigger").agg(F.count("*").alias("n"), F.min("first").alias("low")).where("n > 1").drop("n")
+    span = F.struct("start", "size", (F.col("low") < F.col("id")).alias("later"))
+    unsure = placed.where("first = id").join(several, "trigger").groupBy("id").agg(F.collect_list(span).alias("spans"))
+    windows = docs.join(unsure, "id").select("id", "text", "spans").mapInArrow(expand, "window long, id long, start int, later boolean")
+    first = windows.groupBy("window").agg(F.min("id").alias("low"))
+    single = windows.where("later").join(first, "window").where("low < id").select("id", "start", F.lit(1).alias("size"))
     return whole.union(single).groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 
@@ -119,3 +123,20 @@ def covered_units(spans: pa.Array, bounds: np.ndarray, width: int) -> np.ndarray
     last = first + spans.flatten().field("size").to_numpy() + width - 1
     n = int(bounds[-1]) + 1
     return np.cumsum(np.bincount(first, minlength=n) - np.bincount(last, minlength=n))[:-1] > 0
+
+
+def keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """``id, text`` as bytes, and a struct ``rest`` of all columns but the text if there are others; a null key is the smallest."""
+    rest = [c for c in docs.columns if c not in (text, key)]
+    smallest = F.lit(-(1 << 63)).cast("long")
+    columns = [F.coalesce(F.col(key).cast("long"), smallest).alias("id"), tb.utf8(text).alias("text")]
+    return docs.select(*columns, *([F.struct(key, F.col(text).isNull().alias("_no_text"), *rest).alias("rest")] if rest else []))
+
+
+def unkeyed(rows: DataFrame, docs: DataFrame, text: str, key: str, name: str) -> DataFrame:
+    """The columns of ``docs`` again from rows made by ``keyed``, and the column ``name``."""
+    words = F.decode("text", "UTF-8")
+    if "rest" not in rows.columns:
+        return rows.select(F.col("id").alias(key), words.alias(text), name)
+    back = {text: F.when(~F.col("rest._no_text"), words)}
+    return rows.select(*[back.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns], name)

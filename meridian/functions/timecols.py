@@ -15,9 +15,9 @@ def epoch_seconds(ts: Column) -> Column:
     The value is read as clock time: a ``timestamp_ntz`` is used as given, with no
     time-zone shift.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
-    return floor_div(micros, 1_000_000)
+    clock = ts.cast("timestamp_ntz")
+    days = F.unix_date(clock.cast("date")).cast("bigint")
+    return days * 86400 + F.hour(clock) * 3600 + F.minute(clock) * 60 + F.second(clock)
 
 
 def floor_div(x: Column, d: int) -> Column:

@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.components import connected
 from meridian.runtime import cut_lineage
 
 
@@ -85,14 +86,15 @@ def undirected_edges(edges_uv: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-# Largest frontier, in rows, sent to every task instead of shuffled.  Each
-# frontier is checkpointed and counted before it is joined, so the size is
-# measured, not estimated; larger frontiers take a shuffle join.
-BROADCAST_ROWS = 500_000
+# A frontier of at most this size goes to every task instead of being shuffled.
+# Each is checkpointed and counted before it is joined, and its rows hold up to
+# four numbers, so the size is measured, not estimated.
+BROADCAST_BYTES = 16 << 20
+ROW_BYTES = 4 * 8
 
 
 def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
-    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
+    return F.broadcast(df) if rows is not None and rows * ROW_BYTES <= BROADCAST_BYTES else df
 
 
 class CreditGraph:
@@ -268,13 +270,8 @@ def bidirectional_distances(graph: CreditGraph, requests: DataFrame) -> DataFram
     asked = requests.where(F.col("src") != F.col("dst")).select("query_id", "src", "dst")
     asked = asked.join(known.select(F.col("actor_id").alias("src")), "src", "left_semi")
     asked = asked.join(known.select(F.col("actor_id").alias("dst")), "dst", "left_semi")
-    ends = asked.select((F.col("query_id") * 2).alias("key"), F.col("src").alias("actor_id")).unionByName(
-        asked.select((F.col("query_id") * 2 + 1).alias("key"), F.col("dst").alias("actor_id"))
-    )
-    frontier = cut_lineage(
-        ends.select("key", "actor_id", F.lit(0).cast("bigint").alias("distance"))
-    )
-    visited = frontier
+    side = lambda end, i: asked.select(F.struct("query_id", F.lit(i).alias("side")).alias("key"), F.col(end).alias("actor_id"))
+    frontier = cut_lineage(side("src", 0).unionByName(side("dst", 1)))
     prev_movies = None
     frontier_rows, prev_rows = frontier.count(), None
     open_q = cut_lineage(asked.select("query_id"))
@@ -283,25 +280,21 @@ def bidirectional_distances(graph: CreditGraph, requests: DataFrame) -> DataFram
     while not open_q.isEmpty():
         movies = cut_lineage(graph.movies_of(frontier, prev_movies, frontier_rows, prev_rows))
         movie_rows = movies.count()
-        nxt = graph.actors_of(movies, frontier, movie_rows, frontier_rows)
-        nxt = cut_lineage(nxt.select("key", "actor_id", F.lit(depth + 1).cast("bigint").alias("distance")))
+        nxt = cut_lineage(graph.actors_of(movies, frontier, movie_rows, frontier_rows).select("key", "actor_id"))
         depth += 1
-        new = nxt.select(F.floor(F.col("key") / 2).cast("bigint").alias("query_id"), F.pmod(F.col("key"), F.lit(2)).alias("side"), "actor_id", F.col("distance").alias("dn"))
-        old = visited.select(F.floor(F.col("key") / 2).cast("bigint").alias("query_id"), F.pmod(F.col("key"), F.lit(2)).alias("oside"), F.col("actor_id"), F.col("distance").alias("do"))
-        both = new.unionByName(old.select("query_id", F.col("oside").alias("side"), "actor_id", F.col("do").alias("dn")))
-        meets = new.join(both.withColumnRenamed("side", "oside").withColumnRenamed("dn", "do"), ["query_id", "actor_id"])
-        meets = meets.where(F.col("side") != F.col("oside")).groupBy("query_id").agg(F.min(F.col("dn") + F.col("do")).alias("distance"))
-        meets = cut_lineage(meets.join(open_q, "query_id", "left_semi"))
+        # a first meeting is between a new level and the other side's new level or the one before it
+        new = nxt.select("key.query_id", "key.side", "actor_id", F.lit(depth).alias("d"))
+        last = frontier.select("key.query_id", "key.side", "actor_id", F.lit(depth - 1).alias("d"))
+        other = new.unionByName(last).select("query_id", "actor_id", F.col("side").alias("other"), F.col("d").alias("other_d"))
+        meets = new.join(other, ["query_id", "actor_id"]).where("side != other")
+        meets = cut_lineage(meets.groupBy("query_id").agg(F.min(F.col("d") + F.col("other_d")).cast("bigint").alias("distance")))
         answers.append(meets)
-        visited = cut_lineage(visited.unionByName(nxt))
         # a request stays open while it is unanswered and both of its sides still have a frontier
-        alive = nxt.select(F.floor(F.col("key") / 2).cast("bigint").alias("query_id"), F.pmod(F.col("key"), F.lit(2)).alias("side")).distinct()
-        both_alive = alive.groupBy("query_id").agg(F.count(F.lit(1)).alias("sides")).where(F.col("sides") == 2).select("query_id")
-        open_q = cut_lineage(open_q.join(meets.select("query_id"), "query_id", "left_anti").join(both_alive, "query_id", "left_semi"))
-        frontier = cut_lineage(
-            nxt.join(open_q.select((F.col("query_id") * 2).alias("key")).unionByName(open_q.select((F.col("query_id") * 2 + 1).alias("key"))), "key", "left_semi")
-        )
-        frontier_rows, prev_movies, prev_rows = frontier.count(), movies, movie_rows
+        alive = new.groupBy("query_id").agg((F.min("side") != F.max("side")).alias("both")).where("both").select("query_id")
+        open_q = cut_lineage(alive.join(meets, "query_id", "left_anti"))
+        frontier = nxt.join(open_q, nxt["key.query_id"] == open_q["query_id"], "left_semi")
+        # the frontier is part of the level just counted, so that count bounds it
+        frontier_rows, prev_movies, prev_rows = nxt.count(), movies, movie_rows
     found = spark.createDataFrame([], "query_id bigint, distance bigint")
     for a in answers:
         found = found.unionByName(a)
@@ -328,26 +321,22 @@ def shortest_paths(graph: CreditGraph, requests: DataFrame) -> DataFrame:
     """
     spark = requests.sparkSession
     res = _pair_search(graph, requests)
-    tree = cut_lineage(res.reached().select(F.col("key").alias("t_src"), F.col("actor_id").alias("t_node"), F.col("parent").alias("t_parent")))
     found = res.answers(spark).select(F.col("key").alias("f_src"), F.col("target").alias("f_dst"), F.col("distance").alias("d"))
-    walk = requests.join(found, (F.col("src") == F.col("f_src")) & (F.col("dst") == F.col("f_dst")), "inner").select(
+    start = requests.join(found, (F.col("src") == F.col("f_src")) & (F.col("dst") == F.col("f_dst")), "inner").select(
         "query_id", "src", F.col("dst").alias("cur"), F.array(F.col("dst")).alias("path"), "d"
     )
-    walk = cut_lineage(walk)
-    max_d = walk.agg(F.max("d")).collect()[0][0] or 0
-    for step_no in range(int(max_d)):
-        step = walk.join(tree, (F.col("src") == F.col("t_src")) & (F.col("cur") == F.col("t_node")), "left")
-        walk = (
-            step.select(
-                "query_id",
-                "src",
-                F.when(F.col("cur") == F.col("src"), F.col("cur")).otherwise(F.col("t_parent")).alias("cur"),
-                F.when(F.col("cur") == F.col("src"), F.col("path")).otherwise(F.array_prepend(F.col("path"), F.col("t_parent"))).alias("path"),
-                "d",
-            )
-        )
-        if step_no % WALK_STEPS_PER_CUT == WALK_STEPS_PER_CUT - 1:
-            walk = cut_lineage(walk)
+    start = cut_lineage(start)
+    max_d = start.agg(F.max("d")).collect()[0][0] or 0
+    walk = start.where("d = 0")
+    arrived = start.limit(0)
+    for depth in range(int(max_d), 0, -1):
+        # targets at this depth join those on their way back from further out
+        level = res.levels[depth].select(F.col("key").alias("src"), F.col("actor_id").alias("cur"), "parent")
+        moved = arrived.unionByName(start.where(F.col("d") == depth)).join(level, ["src", "cur"])
+        arrived = moved.select("query_id", "src", F.col("parent").alias("cur"), F.array_prepend("path", F.col("parent")).alias("path"), "d")
+        if depth % WALK_STEPS_PER_CUT == 0:
+            arrived = cut_lineage(arrived)
+    walk = walk.unionByName(arrived)
     paths = walk.select(F.col("query_id").alias("p_qid"), "path")
     out = requests.join(paths, F.col("query_id") == F.col("p_qid"), "left")
     return out.select(
@@ -402,26 +391,15 @@ def meeting_vertices(graph: CreditGraph, requests: DataFrame, radius: int = 3) -
     return out.select("query_id", F.coalesce(F.col("m"), F.lit(-1)).cast("bigint").alias("meet"))
 
 
-def components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``(actor_id, component)``: the smallest actor id connected to each actor through shared movies.
 
-    Minimum labels flow actor to movie to actor until no label changes; each
-    round is checkpointed.  Actors whose credits all lack a movie are their own
-    component.
+    The actors of a movie are linked to its smallest one, which keeps one link per
+    credit.  Actors whose credits all lack a movie are their own component.
     """
-    all_actors = edges.where(F.col("actor_id").isNotNull()).select(F.col("actor_id").cast("bigint")).distinct()
-    c = cut_lineage(credits(edges))
-    labels = cut_lineage(all_actors.select("actor_id", F.col("actor_id").alias("label")))
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        movie_label = c.join(labels, "actor_id").groupBy("movie_id").agg(F.min("label").alias("ml"))
-        offered = c.join(movie_label, "movie_id").groupBy("actor_id").agg(F.min("ml").alias("offer"))
-        new = labels.join(offered, "actor_id", "left").select(
-            "actor_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        )
-        new = cut_lineage(new)
-        rounds += 1
-        labels = new.select("actor_id", "label")
-        if new.where(F.col("changed")).isEmpty():
-            break
-    return labels.select("actor_id", F.col("label").alias("component"))
+    actors = edges.where(F.col("actor_id").isNotNull()).select(F.col("actor_id").cast("bigint")).distinct()
+    c = credits(edges)
+    links = c.join(c.groupBy("movie_id").agg(F.min("actor_id").alias("first")), "movie_id").select("actor_id", "first")
+    found = connected(links)
+    joined = actors.join(found, actors["actor_id"] == found["node"], "left")
+    return joined.select("actor_id", F.coalesce("component", "actor_id").alias("component"))

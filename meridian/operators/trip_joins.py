@@ -20,7 +20,6 @@ test, and counts are sums of weight products.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
@@ -63,7 +62,7 @@ def _side(df: DataFrame, prefix: str, extra: list[str] | None = None) -> DataFra
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-def keyed_sides(weighted: DataFrame, grid, window_s: int | None, extra: list[str] | None = None):
+def keyed_sides(weighted: DataFrame, grid, window_s: int | None, extra: list[str] | None = None, returns: DataFrame | None = None):
     """The two join inputs of a two-end pair join and their key columns.
 
     The to-side ``a_*`` copies its dropoff into the neighbouring cells (and, with a
@@ -72,7 +71,7 @@ def keyed_sides(weighted: DataFrame, grid, window_s: int | None, extra: list[str
     the cell of b's pickup and ``yb, yl`` for the cell of a's pickup.
     """
     a = _side(weighted, "a_", extra)
-    b = _side(weighted, "b_", extra)
+    b = _side(weighted if returns is None else returns, "b_", extra)
 
     def ac(c: str) -> Column:
         return F.col("a_" + c)
@@ -114,6 +113,7 @@ def _two_end_join(
     window_s: int | None,
     condition,
     extra: list[str] | None = None,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs (a, b) with a's dropoff near b's pickup and b's dropoff near a's pickup.
 
@@ -121,7 +121,7 @@ def _two_end_join(
     time-bucket key for ``a.dropoff < b.pickup < a.dropoff + window_s``;
     ``condition(a, b)`` is the exact test on the joined row.
     """
-    a_key, b_key, keys = keyed_sides(weighted, grid, window_s, extra)
+    a_key, b_key, keys = keyed_sides(weighted, grid, window_s, extra, returns)
     return a_key.join(b_key.hint(PAIR_JOIN_STRATEGY), keys, "inner").where(pair_condition(condition, window_s)).drop(*keys)
 
 
@@ -147,15 +147,19 @@ def return_pairs(
     window_s: int | None = EIGHT_HOURS_S,
     keep_ids: bool = True,
     extra: list[str] | None = None,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
     """Weighted return pairs: ``a_*`` and ``b_*`` columns and ``n`` = copies of the pair.
 
+    The rides back come from ``returns`` if it is given, else from the same table.
+
     ``projected`` has ``trip_id``, ``pickup_s``, ``dropoff_s`` and the four
     coordinates of valid trips.  With ``window_s=None`` there is no time test.
     """
     check_radius(radius_m)
     weighted = collapse_copies(in_range_rows(projected), keep_ids)
-    pairs = _two_end_join(weighted, RadiusGrid(radius_m), window_s, radius_condition(radius_m), extra)
+    back = None if returns is None else collapse_copies(in_range_rows(returns), keep_ids)
+    pairs = _two_end_join(weighted, RadiusGrid(radius_m), window_s, radius_condition(radius_m), extra, back)
     return pairs.withColumn("n", F.col("a_w") * F.col("b_w"))
 
 
@@ -168,9 +172,23 @@ def unfold_pairs(pairs: DataFrame) -> DataFrame:
     ).drop("_copy")
 
 
-def return_trips(projected: DataFrame, radius_m: float = 100.0, window_s: int = EIGHT_HOURS_S) -> DataFrame:
-    """All ordered return pairs, one row per pair of input rows (copies repeat their pairs)."""
-    return unfold_pairs(return_pairs(projected, radius_m, window_s))
+def return_trips(
+    projected: DataFrame, radius_m: float = 100.0, window_s: int = EIGHT_HOURS_S, returns: DataFrame | None = None
+) -> DataFrame:
+    """All ordered return pairs, one row per pair of input rows (copies repeat their pairs).
+
+    With ``returns`` the rides back are looked for in that table.
+    """
+    return unfold_pairs(return_pairs(projected, radius_m, window_s, returns=returns))
+
+
+def return_share_by_hour(projected: DataFrame, radius_m: float = 100.0, window_s: int = EIGHT_HOURS_S) -> DataFrame:
+    """Per pickup hour of day: distinct trips, those with a return, and their share."""
+    trips = projected.dropDuplicates(["trip_id"])
+    returned = return_pairs(trips, radius_m, window_s).select(F.col("a_trip_id").alias("trip_id")).distinct().withColumn("hit", F.lit(1))
+    hour = floor_div(F.pmod(F.col("pickup_s"), F.lit(86400)), 3600).alias("pickup_hour")
+    out = trips.join(returned, "trip_id", "left").groupBy(hour).agg(F.count("*").alias("n_trips"), F.count("hit").alias("n_with_return"))
+    return out.withColumn("share", F.col("n_with_return") / F.col("n_trips"))
 
 
 def return_trip_count(projected: DataFrame, radius_m: float = 100.0, window_s: int = EIGHT_HOURS_S) -> DataFrame:
@@ -313,32 +331,23 @@ def following_counts(projected: DataFrame, window_s: int = EIGHT_HOURS_S, block_
 
 
 def approx_return_trip_count(
-    projected: DataFrame,
-    radius_m: float = 100.0,
-    window_s: int = EIGHT_HOURS_S,
-    fraction: float = 0.25,
-    max_rel_error: float = 0.1,
-    seed: int = 17,
+    projected: DataFrame, radius_m: float = 100.0, window_s: int = EIGHT_HOURS_S, per_place: int = 500, seed: int = 17
 ) -> DataFrame:
-    """Estimate of ``return_trip_count`` from a Bernoulli sample of to-side rows.
+    """Estimate of ``return_trip_count`` from a sample that thins out crowded places only.
 
-    Every row may be drawn.  The standard error is estimated from the sample's
-    per-trip pair counts; when four standard errors exceed ``max_rel_error`` of
-    the estimate, the exact count is returned instead.  Two small Spark-driver-side
-    numbers decide that; no rows leave the cluster.
+    A trip is drawn with probability ``per_place`` over the number of trips that end
+    in its cell of about 100 m and day, at most 1, and its pairs count by the inverse.
+    So a crowded place gives about ``per_place`` trips a day, a quiet one all of them.
+    The draw is a hash of the row, the same when a task is repeated.
     """
     check_radius(radius_m)
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be in (0, 1]")
     weighted = collapse_copies(in_range_rows(projected), keep_ids=False)
-    sampled = weighted.withColumn("_pick", F.rand(seed) < F.lit(fraction))
-    pairs = _two_end_join(sampled, RadiusGrid(radius_m), window_s, radius_condition(radius_m), ["_pick"])
-    pairs = pairs.where(F.col("a__pick")).withColumn("n", F.col("a_w") * F.col("b_w"))
-    per_to = pairs.groupBy(*[F.col("a_" + c) for c in ["pickup_s", "dropoff_s", *POINT_COLUMNS]]).agg(F.sum("n").alias("k"))
-    s = per_to.agg(F.sum("k").alias("s1"), F.sum(F.col("k") * F.col("k")).alias("s2")).collect()[0]
-    s1, s2 = (s["s1"] or 0), (s["s2"] or 0)
-    spark = projected.sparkSession
-    if s1 > 0 and 4 * math.sqrt((1 - fraction) * s2) / s1 <= max_rel_error:
-        return spark.createDataFrame([(s1 / fraction,)], "n_pairs_est double")
-    exact = return_trip_count(projected, radius_m, window_s)
-    return exact.select(F.col("n_pairs").cast("double").alias("n_pairs_est"))
+    place = [F.round("dropoff_latitude", 3).alias("_lat"), F.round("dropoff_longitude", 3).alias("_lon"), epoch_day(F.col("dropoff_s")).alias("_day")]
+    placed = weighted.select("*", *place)
+    crowd = placed.groupBy("_lat", "_lon", "_day").agg(F.count(F.lit(1)).alias("_crowd"))
+    chance = F.least(F.lit(1.0), F.lit(float(per_place)) / F.col("_crowd"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "pickup_s", "dropoff_s", *POINT_COLUMNS), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = placed.join(crowd, ["_lat", "_lon", "_day"]).withColumn("_chance", chance).where(draw < F.col("_chance"))
+    sample = sample.withColumn("w", F.col("w") / F.col("_chance"))
+    pairs = _two_end_join(sample, RadiusGrid(radius_m), window_s, radius_condition(radius_m), returns=weighted)
+    return pairs.agg(F.coalesce(F.sum(F.col("a_w") * F.col("b_w")), F.lit(0.0)).cast("double").alias("n_pairs_est"))

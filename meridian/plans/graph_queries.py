@@ -72,12 +72,7 @@ def actor_distance_query(spark: SparkSession, base_dir: str, query_id: int = SIN
 
 
 def actor_distance_batch_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distances per request; both ends search toward each other, so frontiers stay near half the distance."""
-    return g.bidirectional_distances(_graph(spark, base_dir), _requests(spark, base_dir))
-
-
-def actor_distance_from_sources_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same distances from one search per source, stopping when its targets are found."""
+    """Distances per request from one search per source, stopping when its targets are found."""
     return g.distances(_graph(spark, base_dir), _requests(spark, base_dir))
 
 

@@ -122,6 +122,17 @@ def return_trips_daily_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return tj.return_trips_daily(_projected(spark, base_dir), RADIUS_M)
 
 
+def return_trips_between_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides of vendor 1 that are followed within 8 hours by a ride back of vendor 2."""
+    trips = tr.valid_trips(read_table(spark, base_dir, "taxi_trips"))
+    one, two = (tr.project_trips(trips.where(F.col("VendorID") == v)) for v in ("1", "2"))
+    return tj.return_trips(one, RADIUS_M, returns=two)
+
+
+def return_trip_share_by_hour_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tj.return_share_by_hour(_projected(spark, base_dir), RADIUS_M)
+
+
 def approx_return_trip_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return tj.approx_return_trip_count(_projected(spark, base_dir), RADIUS_M)
 

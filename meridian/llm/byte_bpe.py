@@ -38,7 +38,7 @@ class Vocabulary:
         # every end of a token, with the token that it is itself, or -1
         self.ends = {raw[i:]: self.rank.get(raw[i:], -1) for raw in self.rank for i in range(len(raw))}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
         tokens = [self.token.get(i, b"") for i in range(max(self.token) + 1)]
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))))

@@ -114,7 +114,7 @@ class Scorer:
     def __call__(self, words: pa.Array) -> np.ndarray:
         """One row for each word: its score for each language, then 1 if it holds a letter."""
         names = words.to_pylist()
-        if len(self.known) > 400_000:
+        if len(self.known) > 150_000:
             self.known.clear()
         for raw in names:
             if raw not in self.known:

@@ -20,7 +20,7 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 
 #: Texts are handled in runs of about this many bytes, to bound a task's memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 
 @dataclass

@@ -27,7 +27,7 @@ from meridian.llm import textbatch as tb
 from meridian.runtime import scratch_path
 from meridian.sources.tables import read_table
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BLOCKS = (
     "shard int, block int, n_tokens long, dictionary long, width int, "
     "doc_ids array<long>, counts array<long>, frame_ends array<long>, frames binary"

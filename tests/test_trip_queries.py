@@ -33,7 +33,7 @@ def test_matches_sql(spark, data_root, scale, query, sql):
     assert_same_rows(frame_rows(query(spark, base)), duckdb_rows(sql, base, ["taxi_trips"]))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_estimate_within_ten_percent(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     exact = tq.return_trip_count_query(spark, base).collect()[0]["n_pairs"]

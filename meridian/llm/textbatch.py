@@ -144,7 +144,7 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class Memo:
     """Token ids of text parts, each encoded once by a worker until ``size`` parts are held; then it starts anew."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], size: int = 120_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], size: int = 200_000):
         self.encode, self.size, self.known = encode, size, {}
 
     def __call__(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

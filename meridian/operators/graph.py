@@ -86,6 +86,19 @@ def undirected_edges(edges_uv: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
+def link_credits(links: DataFrame) -> DataFrame:
+    """Credits of a graph given by plain links: each link is a movie of its own with both ends as its cast.
+
+    ``links`` has two id columns.  Searches on a ``CreditGraph`` of the result walk
+    one link per hop.  Rows with a null or with twice the same id add nothing, and
+    repeated or reversed links count once.
+    """
+    a, b = links.columns
+    once = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    numbered = cut_lineage(once.distinct().withColumn("movie_id", F.monotonically_increasing_id()))
+    return numbered.select(F.explode(F.array("a", "b")).alias("actor_id"), "movie_id")
+
+
 # A frontier of at most this size goes to every task instead of being shuffled.
 # Each is checkpointed and counted before it is joined, and its rows hold up to
 # four numbers, so the size is measured, not estimated.

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from meridian.functions.geo import CELL_SLACK, BoxGrid, RadiusGrid, haversine_m, in_range
 from meridian.functions.timecols import EIGHT_HOURS_S, epoch_day, floor_div, time_bucket
 from meridian.operators.trips import grid_widths
+from meridian.runtime import cut_lineage
 
 # Both sides of a pair join grow with the data, so neither is broadcast on a size
 # estimate.  A sort-merge join shuffles both on the cell key, spills when a
@@ -319,7 +320,8 @@ def following_counts(projected: DataFrame, window_s: int = EIGHT_HOURS_S, block_
     before = blocks.withColumn(
         "c_before", F.coalesce(F.sum("tot").over(Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("blk", "c_before")
-    cumulative = within.join(before, "blk").select("s", (F.col("c_in") + F.col("c_before")).alias("c"))
+    # both ends of every window read the running count, so it is computed once
+    cumulative = cut_lineage(within.join(before, "blk").select("s", (F.col("c_in") + F.col("c_before")).alias("c")))
     lo = cumulative.select(F.col("s").alias("lo_s"), F.col("c").alias("c_lo"))
     hi = cumulative.select(F.col("s").alias("hi_s"), F.col("c").alias("c_hi"))
     return (

@@ -14,41 +14,44 @@ from meridian.operators import segments as seg
 from meridian.plans.segment_queries import SEGMENT_AVG_BATCH_SQL
 from meridian.runtime import cut_lineage, output_root
 from meridian.sources import tbl_text
-from meridian.sources.sinks import read_results, write_results
+from meridian.sources.sinks import read_lines, write_results
 from meridian.sources.tables import read_table
-from meridian.sources.versioned import publish_parquet, read_latest_parquet
+from meridian.sources.versioned import publish_parquet
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tpch_lines", ["file_name", "line_no", "line"])
 
 
+def _scan(spark: SparkSession, base_dir: str, file_name: str) -> DataFrame:
+    """Typed rows of one file; its bad lines are quarantined beside them."""
+    return tbl_text.load_relation(_lines(spark, base_dir), file_name, output_root(spark, f"tbl_scan/{file_name}")).rows
+
+
 def tbl_scan_customer_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tbl_text.parse_relation(_lines(spark, base_dir), "customer.tbl").rows
+    return _scan(spark, base_dir, "customer.tbl")
 
 
 def tbl_scan_orders_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tbl_text.parse_relation(_lines(spark, base_dir), "orders.tbl").rows
+    return _scan(spark, base_dir, "orders.tbl")
 
 
 def tbl_scan_lineitem_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tbl_text.parse_relation(_lines(spark, base_dir), "lineitem.tbl").rows
+    return _scan(spark, base_dir, "lineitem.tbl")
 
 
 def load_tpch_text(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Parse the three files, publish typed tables and the quarantine under ``root``, report counts.
+    """Parse the three files once, publish them under ``root``, report counts.
 
-    ``root/<relation>`` holds each typed table and ``root/quarantine`` the bad
-    lines with ``file_name`` and ``line_no``.  Counts are read back from what
-    was written.
+    ``root/<relation>`` holds the typed rows of a file and, in a partition of its
+    own, the bad lines with ``file_name`` and ``line_no``.  Counts are read back
+    from what was written.
     """
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).select("file_name", F.lit("lines").alias("kind"), "n")
     for file_name, (relation, _) in tbl_text.RELATIONS.items():
-        parsed = tbl_text.parse_relation(lines, file_name)
-        publish_parquet(parsed.rows, f"{root}/{relation}")
-        publish_parquet(parsed.rejected, f"{root}/quarantine_{relation}")
-        for kind, table in (("loaded", relation), ("rejected", f"quarantine_{relation}")):
-            written = read_latest_parquet(spark, f"{root}/{table}").agg(F.count(F.lit(1)).alias("n"))
+        parsed = tbl_text.load_relation(lines, file_name, f"{root}/{relation}")
+        for kind, table in (("loaded", parsed.rows), ("rejected", parsed.rejected)):
+            written = table.agg(F.count(F.lit(1)).alias("n"))
             counts = counts.unionByName(written.select(F.lit(file_name).alias("file_name"), F.lit(kind).alias("kind"), "n"))
     known = list(tbl_text.RELATIONS)
     return (
@@ -69,14 +72,12 @@ def tpch_text_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_text_job(spark: SparkSession, lines: DataFrame, requests: DataFrame, root: str) -> DataFrame:
     """Answer segment requests from raw text and write one line per request in ``query_id`` order.
 
-    Bad lines are quarantined under ``root/quarantine_<relation>``; answers go to
+    Typed rows and bad lines of each file go to ``root/<relation>``, answers to
     ``root/answers``.  Returns ``(query_id, segment, avg_x100)``.
     """
     tables = {}
     for file_name, (relation, _) in tbl_text.RELATIONS.items():
-        parsed = tbl_text.parse_relation(lines, file_name)
-        publish_parquet(parsed.rejected, f"{root}/quarantine_{relation}")
-        tables[relation] = parsed.rows
+        tables[relation] = tbl_text.load_relation(lines, file_name, f"{root}/{relation}").rows
     answers = seg.segment_avg_batch(tables["lineitem"], tables["orders"], tables["customer"], requests)
     answers = cut_lineage(answers)
     write_results(answers, f"{root}/answers", "avg_x100", "query_id")
@@ -88,6 +89,41 @@ def segment_avg_text_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_text_job(spark, _lines(spark, base_dir), requests, output_root(spark, "segment_avg_text_job"))
 
 
+OUTCOMES = ("unreadable", "no_order", "no_customer", "traced")
+
+
+def trace_lineitems(lines: DataFrame, root: str) -> DataFrame:
+    """``(outcome, n_lines, quantity)``: how many line items lead to a customer, and where the others break off.
+
+    A line item is ``traced`` if its order and that order's customer are both known.
+    The others are published under ``root`` with ``line_no``, ``line`` and
+    ``outcome``.  Orders and customers are reduced to distinct keys first, so a
+    repeated line multiplies nothing.
+    """
+    item_fields = tbl_text.RELATIONS["lineitem.tbl"][1]
+    items = tbl_text.judged_lines(lines.where(F.col("file_name") == "lineitem.tbl"), item_fields)
+    known = F.when(F.col("good"), F.struct("row.l_orderkey", "row.l_quantity"))
+    items = items.select("line_no", "line", known.alias("item")).select("line_no", "line", "item.*", F.col("item").isNotNull().alias("good"))
+    customers = tbl_text.parse_relation(lines, "customer.tbl").rows.select(F.col("c_custkey").alias("o_custkey")).distinct()
+    orders = tbl_text.parse_relation(lines, "orders.tbl").rows.select("o_orderkey", "o_custkey").distinct()
+    orders = orders.join(customers.withColumn("found", F.lit(True)), "o_custkey", "left")
+    orders = orders.groupBy(F.col("o_orderkey").alias("l_orderkey")).agg(F.coalesce(F.max("found"), F.lit(False)).alias("has_customer"))
+    outcome = (
+        F.when(~F.col("good"), "unreadable").when(F.col("has_customer").isNull(), "no_order").when(~F.col("has_customer"), "no_customer").otherwise("traced")
+    )
+    judged = items.join(orders, "l_orderkey", "left").select("line_no", "l_quantity", outcome.alias("outcome"), "line")
+    judged = cut_lineage(judged.withColumn("line", F.when(F.col("outcome") != "traced", F.col("line"))))
+    publish_parquet(judged.where("outcome != 'traced'").select("line_no", "line", "outcome"), root)
+    totals = judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"), F.sum("l_quantity").alias("q"))
+    every = lines.sparkSession.createDataFrame([(x,) for x in OUTCOMES], "outcome string")
+    quantity = F.when(F.col("outcome") != "unreadable", F.coalesce("q", F.lit(0))).cast("decimal(25,2)")
+    return every.join(totals, "outcome", "left").select("outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_lines"), quantity.alias("quantity"))
+
+
+def lineitem_trace_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trace_lineitems(_lines(spark, base_dir), output_root(spark, "lineitem_trace"))
+
+
 def ordered_result_sink_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment answers per request written as text in request order, then read back."""
     answers = seg.segment_avg_batch(
@@ -96,9 +132,7 @@ def ordered_result_sink_query(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "customer", ["c_custkey", "c_mktsegment"]),
         read_table(spark, base_dir, "segment_requests", ["query_id", "segment"]),
     )
-    root = output_root(spark, "ordered_result_sink")
-    write_results(answers, root, "avg_x100", "query_id")
-    return read_results(spark, root)
+    return read_lines(spark, write_results(answers, output_root(spark, "ordered_result_sink"), "avg_x100", "query_id"))
 
 
 TBL_SCAN_CUSTOMER_SQL = """
@@ -179,6 +213,21 @@ SELECT t.file_name, t.n_lines, l.n_loaded, t.n_lines - l.n_loaded AS n_rejected
 FROM total t JOIN loaded l USING (file_name)
 """
 
+LINEITEM_TRACE_SQL = f"""
+WITH customer AS ({TBL_SCAN_CUSTOMER_SQL}),
+orders AS ({TBL_SCAN_ORDERS_SQL}),
+lineitem AS ({TBL_SCAN_LINEITEM_SQL}),
+judged AS (
+  SELECT CASE WHEN l_orderkey NOT IN (SELECT o_orderkey FROM orders) THEN 'no_order'
+              WHEN l_orderkey NOT IN (SELECT o_orderkey FROM orders WHERE o_custkey IN (SELECT c_custkey FROM customer)) THEN 'no_customer'
+              ELSE 'traced' END AS outcome, l_quantity
+  FROM lineitem)
+SELECT o.outcome, count(j.outcome) AS n_lines, coalesce(sum(j.l_quantity), 0) AS quantity
+FROM (VALUES ('no_order'), ('no_customer'), ('traced')) o(outcome) LEFT JOIN judged j USING (outcome) GROUP BY o.outcome
+UNION ALL
+SELECT 'unreadable', (SELECT count(*) FROM tpch_lines WHERE file_name = 'lineitem.tbl') - (SELECT count(*) FROM lineitem), NULL
+"""
+
 ORDERED_RESULT_SINK_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY query_id) AS BIGINT) AS line_no,
        coalesce(CAST(avg_x100 AS VARCHAR), 'NULL') AS value

@@ -36,6 +36,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")  # tables of a few partitions are written without a sort
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "16MB")
         .getOrCreate()
     )

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.sources.versioned import publish_parquet
+
 # Field names and kinds of the three relations, in file order.
 CUSTOMER_FIELDS = [
     ("c_custkey", "long"), ("c_name", "str"), ("c_address", "str"), ("c_nationkey", "int"),
@@ -69,8 +71,8 @@ class ParsedText:
     rejected: DataFrame
 
 
-def parse_tbl_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> ParsedText:
-    """Parse ``(file_name, line_no, line)`` rows of one relation.
+def judged_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    """``good, file_name, line_no, line`` of every line of one relation, and a struct ``row`` of its typed fields.
 
     One anchored pattern checks the number of fields and the text shape of every
     field at once; checked casts then test ranges (64 or 32 bits,
@@ -99,16 +101,17 @@ def parse_tbl_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> ParsedTe
         value = field.try_cast(_TYPES[kind])
         values.append(value.alias(name))
         ok = ok & value.isNotNull()
-    parsed = staged.select(
-        F.coalesce(ok, F.lit(False)).alias("_ok"),
-        F.struct(F.col("line_no"), *values).alias("_row"),
-        F.struct("file_name", "line_no", "line").alias("_bad"),
-    )
-    # Rows leave through a generator rather than a filter on _ok, which the
+    return staged.select(F.coalesce(ok, F.lit(False)).alias("good"), "file_name", "line_no", "line", F.struct("line_no", *values).alias("row"))
+
+
+def parse_tbl_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> ParsedText:
+    """Parse ``(file_name, line_no, line)`` rows of one relation; each of the two results parses the text anew."""
+    judged = judged_lines(lines, fields)
+    # Rows leave through a generator rather than a filter on the verdict, which the
     # optimizer would push below the projections, repeating the split and every
     # cast per field.
-    rows = parsed.select(F.inline(F.when(F.col("_ok"), F.array(F.col("_row")))))
-    rejected = parsed.select(F.inline(F.when(~F.col("_ok"), F.array(F.col("_bad")))))
+    rows = judged.select(F.inline(F.when(F.col("good"), F.array("row"))))
+    rejected = judged.select(F.inline(F.when(~F.col("good"), F.array(F.struct("file_name", "line_no", "line")))))
     return ParsedText(rows=rows, rejected=rejected)
 
 
@@ -118,6 +121,24 @@ def parse_relation(tpch_lines: DataFrame, file_name: str) -> ParsedText:
     return parse_tbl_lines(tpch_lines.where(F.col("file_name") == F.lit(file_name)), fields)
 
 
+def load_relation(tpch_lines: DataFrame, file_name: str, root: str) -> ParsedText:
+    """Parse one file once and publish the result as the newest version of the table at ``root``.
+
+    The partition ``good=true`` holds the typed rows and ``good=false`` the
+    quarantine: ``file_name``, ``line_no`` and the unchanged ``line``.  Both are
+    returned as read back from what this call wrote.
+    """
+    _, fields = RELATIONS[file_name]
+    judged = judged_lines(tpch_lines.where(F.col("file_name") == F.lit(file_name)), fields)
+    good = F.col("good")
+    kept = judged.select(
+        "file_name", "line_no", F.when(~good, F.col("line")).alias("line"), *[F.when(good, F.col(f"row.{n}")).alias(n) for n, _ in fields], "good"
+    )
+    path = publish_parquet(kept, root, partition_by=["good"])
+    table = tpch_lines.sparkSession.read.schema(kept.schema).parquet(path)
+    return ParsedText(rows=table.where(good).select("line_no", *[n for n, _ in fields]), rejected=table.where(~good).select("file_name", "line_no", "line"))
+
+
 def read_text_lines(spark, path: str) -> DataFrame:
     """Lines of text files split on ``\\n`` only; a lone carriage return stays inside its line."""
     return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))

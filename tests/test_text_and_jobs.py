@@ -10,6 +10,7 @@ from meridian.runtime import scratch_path
 from meridian.sources import tbl_text
 from meridian.sources.sinks import read_results, write_results
 from meridian.sources.tables import read_table
+from meridian.sources.versioned import read_latest_parquet
 from tests.helpers import assert_same_rows, duckdb_rows, frame_rows
 
 SCAN_CASES = [
@@ -50,6 +51,37 @@ def test_strict_fields(spark):
     assert sorted(r["line_no"] for r in parsed.rejected.collect()) == [2, 3, 4, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("file_name", list(tbl_text.RELATIONS))
+def test_one_parse_keeps_the_quarantine(spark, data_root, file_name):
+    lines = read_table(spark, f"{data_root}/odd", "tpch_lines")
+    loaded = tbl_text.load_relation(lines, file_name, scratch_path(spark, "quarantine-test"))
+    parsed = tbl_text.parse_relation(lines, file_name)
+    assert loaded.rejected.columns == ["file_name", "line_no", "line"]
+    assert_same_rows(frame_rows(loaded.rows), frame_rows(parsed.rows))
+    assert_same_rows(frame_rows(loaded.rejected), frame_rows(parsed.rejected))
+    assert loaded.rows.count() + loaded.rejected.count() == lines.where(F.col("file_name") == file_name).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lineitem_trace(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    root = scratch_path(spark, "trace-test")
+    got = frame_rows(xq.trace_lineitems(read_table(spark, base, "tpch_lines"), root))
+    assert_same_rows(got, duckdb_rows(xq.LINEITEM_TRACE_SQL, base, ["tpch_lines"]))
+    written = dict(frame_rows(read_latest_parquet(spark, root).where("line is not null").groupBy("outcome").count()))
+    assert written == {row[0]: row[1] for row in got if row[0] != "traced" and row[1]}
+
+
+def test_paths_over_plain_links(spark):
+    # Made-up links: a ring of six with a tail, dirty rows, and an island.
+    links = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 1), (2, 1), (1, 2), (4, 4), (7, None), (4, 8), (20, 21)]
+    asked = [(1, 1, 4), (2, 4, 1), (3, 1, 8), (4, 1, 20), (5, 99, 99), (6, 99, 1), (7, 1, 4)]
+    links = spark.createDataFrame(links, "a long, b long")
+    answers = jobs.path_job(links, spark.createDataFrame(asked, "query_id long, src long, dst long"), scratch_path(spark, "path-test"))
+    got = {r["query_id"]: (r["distance"], r["path"]) for r in answers.collect()}
+    assert got == {1: (3, "1 2 3 4"), 2: (3, "4 3 2 1"), 3: (4, "1 2 3 4 8"), 4: (-1, None), 5: (0, "99"), 6: (-1, None), 7: (3, "1 2 3 4")}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_text_load_counts(spark, data_root, scale):
     base = f"{data_root}/{scale}"

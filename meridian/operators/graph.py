@@ -206,11 +206,13 @@ def search(
         if pending is not None:
             hit = frontier.join(pending, (frontier["key"] == pending["key"]) & (frontier["actor_id"] == pending["target"]), "inner")
             found = hit.select(pending["key"], pending["target"], F.lit(depth).cast("bigint").alias("distance"))
-            result.found.append(found)
-            pending = cut_lineage(pending.join(found.select("key", "target"), ["key", "target"], "left_anti"))
-            if pending.isEmpty():
-                break
-            frontier = frontier.join(pending.select("key").distinct(), "key", "left_semi")
+            # what is still sought only changes at a level that holds a target, and at first for keys without one
+            if depth == 0 or not found.isEmpty():
+                result.found.append(found)
+                pending = cut_lineage(pending.join(found.select("key", "target"), ["key", "target"], "left_anti"))
+                if pending.isEmpty():
+                    break
+                frontier = frontier.join(pending.select("key").distinct(), "key", "left_semi")
         if max_levels is not None and depth >= max_levels:
             break
         movies = cut_lineage(graph.movies_of(frontier, prev_movies, frontier_rows, prev_rows))

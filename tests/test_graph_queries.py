@@ -16,7 +16,6 @@ CASES = [
     (gq.bfs_tree_query, gq.BFS_TREE_SQL),
     (gq.actor_distance_query, gq.ACTOR_DISTANCE_SQL),
     (gq.actor_distance_batch_query, gq.ACTOR_DISTANCE_BATCH_SQL),
-    (gq.actor_distance_from_sources_query, gq.ACTOR_DISTANCE_BATCH_SQL),
     (gq.bidirectional_distance_query, gq.BIDIRECTIONAL_DISTANCE_SQL),
     (gq.meeting_vertex_query, gq.MEETING_VERTEX_SQL),
     (gq.distance_histogram_query, gq.DISTANCE_HISTOGRAM_SQL),

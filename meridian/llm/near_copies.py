@@ -3,8 +3,9 @@
 A sketch of a text holds, for each of several hash functions, the two smallest of
 its occurrence-labelled groups of five words, in text order.  Texts share such a
 pair with a probability that follows their edit similarity, since both the groups
-and their order must agree.  Texts with a shared pair are linked to the first of
-them if their words align with few enough edits.  Linked texts form classes.
+and their order must agree.  Texts with a shared pair are compared: first with the
+smallest of them, then with all that are not in their class yet.  They are linked if
+their words align with few enough edits.  Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from meridian.sources.tables import read_table
 GROUP = 5
 FUNCTIONS = 24
 SIMILARITY = 0.8
+#: Words are counted by this many values of their hash, to tell unlike texts apart without their words.
+KINDS = 256
+#: Texts of a bucket are compared in blocks of about this many.
+BLOCK = 1000
 SKETCH = pa.struct([("digest", pa.binary()), ("keys", pa.list_(pa.int64()))])
+PROFILE = pa.struct([("size", pa.int64()), ("counts", pa.binary())])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -148,6 +154,66 @@ def _to_first(buckets: DataFrame) -> DataFrame:
     return buckets.join(first, "bucket").where("id > b").select("bucket", "place", F.col("id").alias("a"), "b")
 
 
+def profiles(texts: tb.Texts) -> pa.Array:
+    """Number of words of each text, and how many have each of ``KINDS`` hash values, up to 255."""
+    found = tb.words(texts)
+    kinds = (tb.hashes(found.distinct) % np.uint64(KINDS)).astype(np.int64)[found.index]
+    sizes = np.diff(found.bounds)
+    counts = np.bincount(np.repeat(np.arange(len(texts)), sizes) * KINDS + kinds, minlength=len(texts) * KINDS)
+    packed = tb.binaries(np.minimum(counts, 255).astype(np.uint8), np.arange(len(texts) + 1) * KINDS)
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), packed], fields=list(PROFILE))
+
+
+def _close(group: pa.Table) -> pa.Table:
+    """``a, b, apart``: texts asked for and others of another class whose profiles allow them to align.
+
+    An edit changes at most two counts by one, so no pair that aligns is left out.
+    """
+    group = group.combine_chunks().sort_by("size")
+    size, asked = group["size"].to_numpy(), group["asked"].to_numpy()
+    _, kind = np.unique(group["class_id"].to_numpy(), return_inverse=True)
+    counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint8).reshape(-1, KINDS)
+    others = np.flatnonzero(~asked)
+    size_b, kind_b, counts_b = size[others], kind[others], counts[others]
+    found = [(np.zeros(0, np.int64),) * 3]
+    for a in np.flatnonzero(asked):
+        low, high = np.searchsorted(size_b, [int(SIMILARITY * size[a]), int(size[a] / SIMILARITY) + 2])
+        apart = (np.maximum(counts_b[low:high], counts[a]) - np.minimum(counts_b[low:high], counts[a])).sum(axis=1, dtype=np.int64)
+        allowed = ((1 - SIMILARITY) * np.maximum(size_b[low:high], size[a]) + 1e-9).astype(np.int64)
+        b = np.flatnonzero((apart <= 2 * allowed) & (kind_b[low:high] != kind[a]))
+        found.append((np.full(len(b), a), others[low + b], apart[b]))
+    a, b, apart = map(np.concatenate, zip(*found))
+    return pa.table({"a": group["id"].take(pa.array(a)), "b": group["id"].take(pa.array(b)), "apart": apart})
+
+
+def _across_classes(buckets: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b, apart``: all pairs that share a bucket but no class, but for those whose profiles rule out that they align.
+
+    The texts outside a bucket's largest class are compared with all its texts, so a
+    large class costs no pairs within itself.
+    """
+
+    @F.arrow_udf("size long, counts binary")
+    def profile(column: pa.Array) -> pa.Array:
+        return tb.per_run(column, profiles, PROFILE)
+
+    placed = buckets.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("class_id"))
+    held = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket")
+    mixed = held.agg(F.max_by("class_id", F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("most < n")
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK)).cast("int")
+    mixed = mixed.select("bucket", "main", blocks(F.col("n") - F.col("most")).alias("rows"), blocks(F.col("n")).alias("columns"))
+    placed = cut_lineage(placed.join(mixed, "bucket"))
+    known = texts.join(placed.select("id").distinct(), "id", "left_semi").select("id", profile.asNondeterministic()("text").alias("p"))
+    placed = placed.join(known.select("id", "p.size", "p.counts"), "id")
+    own, every = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["bucket", "id", "class_id", "size", "counts"]
+    asked = placed.where("class_id != main").select(*columns, F.lit(True).alias("asked"), own("rows").alias("i"), every("columns").alias("j"))
+    others = placed.select(*columns, F.lit(False).alias("asked"), every("rows").alias("i"), own("columns").alias("j"))
+    kind = buckets.schema["id"].dataType.simpleString()
+    pairs = asked.union(others).groupBy("bucket", "i", "j").applyInArrow(_close, f"a {kind}, b {kind}, apart long")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "apart").distinct()
+
+
 def copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``id, class_id`` for every key: the smallest key among the texts that it is a copy or near copy of.
 
@@ -171,11 +237,19 @@ def copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     texts = docs.select(F.col(key).alias("id"), tb.utf8(text).alias("text"))
     texts = cut_lineage(texts.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
     links = cut_lineage(_verified(near.select("a", "b").distinct(), texts))
-    # a text that isn't like the first of its bucket may be like another: those are dealt anew, each by three more keys
-    apart = near.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("id"), "place", "bucket").join(firsts, "id")
-    others = F.transform(F.array(*map(F.lit, (1, 2, 3))), lambda i: F.xxhash64("bucket", F.get("keys", (F.col("place") + i) % FUNCTIONS)))
-    more = _to_first(apart.select("id", "place", F.explode(others).alias("bucket"))).select("a", "b").distinct()
-    links = links.union(_verified(more.join(near.select("a", "b"), ["a", "b"], "left_anti"), texts))
+    # a text that isn't like the first of its bucket may be like any other
+    buckets = near.select("bucket", F.col("a").alias("id")).union(near.select("bucket", "b").distinct())
+    left = cut_lineage(_across_classes(buckets, connected(links), texts).join(near.select("a", "b").distinct(), ["a", "b"], "left_anti"))
+    # the most similar ones go first: most of the other pairs are in one class then
+    ends = left.union(left.select("b", "a", "apart")).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    nearest = cut_lineage(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = cut_lineage(links.union(_verified(nearest, texts)))
+    classes = connected(links)
+    for end in "ab":
+        known = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
+        left = left.join(known, end, "left")
+    apart = left.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    links = links.union(_verified(apart, texts))
     copies = rows.where("id != first").select("id", "first")
     classes = connected(links.union(copies))
     return docs.select(F.col(key).alias("id")).join(classes, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("class_id"))

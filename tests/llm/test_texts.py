@@ -6,8 +6,9 @@ import numpy as np
 
 from meridian.llm import languages, mixing, quality, top_k
 from meridian.llm.byte_repeats import without_repeats
-from meridian.llm.near_copies import aligned, copy_classes, edit_distances
+from meridian.llm.near_copies import aligned, copy_classes, edit_distances, sketches
 from meridian.llm.passages import without_passages
+from meridian.llm.textbatch import Texts
 
 
 def repeated_texts():
@@ -22,6 +23,11 @@ def repeated_texts():
     return [*texts, "ab " * 200, "ab " * 90, "", None]
 
 
+def texts_of(words):
+    raw = np.frombuffer(" ".join(words).encode(), np.uint8)
+    return Texts(raw, np.array([0, len(raw)]))
+
+
 def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
@@ -85,6 +91,21 @@ def test_copies_share_a_class(spark):
     assert copy_classes(frame(spark, texts).where("false")).count() == 0
 
 
+def test_near_copies_of_a_late_original_share_a_class(spark):
+    """Each variant rewrites other stretches of a text that comes last, so variants are near copies of that text alone."""
+    rng = random.Random(6)
+    new = lambda n: [f"v{rng.randrange(100000)}" for _ in range(n)]
+    original, texts = new(400), []
+    for _ in range(200):
+        text = list(original)
+        for at in rng.sample(range(0, 400, 20), 3):
+            text[at : at + 20] = new(20)
+        texts.append(text)
+    classes = {r.id: r.class_id for r in copy_classes(frame(spark, [" ".join(x) for x in [*texts, original]])).collect()}
+    shared = lambda text: set(sketches(texts_of(text)).field("keys")[0].as_py())
+    assert {classes[i] for i, text in enumerate(texts) if shared(text) & shared(original)} == {0}
+
+
 def test_quality_of_odd_texts(odd_docs):
     rows = {r.doc_id: r for r in quality.with_quality(odd_docs).select("doc_id", "text", "source", "quality.*").collect()}
     assert len(rows) == odd_docs.count()

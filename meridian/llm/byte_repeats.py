@@ -53,7 +53,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", na
     A byte goes if a string of 100 bytes around it also starts earlier: in a row with
     a smaller key, or before it in the same text.  Strings are judged on the input.
     A null text is empty.  A column already called ``name`` is replaced.  A null
-    key counts as the smallest.
+    key counts as the smallest.  Rows may share a key; neither comes before the other.
     """
     base = keyed(docs.drop(name), text, key)
     repeats = earlier_windows(base, _byte_hashes, WIDTH, GROUP)
@@ -74,7 +74,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", na
         return pa.concat_arrays(out) if out else pa.array([], RESULT)
 
     none = F.array().cast("array<struct<start:int,size:int>>")
-    joined = base.join(repeats, "id", "left").withColumn(name, cut("text", F.coalesce("spans", none)))
+    joined = base.join(repeats, ["id", "twin"], "left").withColumn(name, cut("text", F.coalesce("spans", none)))
     return unkeyed(joined, docs.drop(name), text, key, name)
 
 

@@ -32,7 +32,7 @@ def without_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", n
     A word goes if a window of 50 words around it also starts in a row with a
     smaller key.  Windows are judged on the input, not on what is left.  A null text
     has no words.  A column already called ``name`` is replaced.  A null key counts as
-    the smallest.
+    the smallest.  Rows may share a key; neither comes before the other.
     """
     base = keyed(docs.drop(name), text, key)
     repeats = earlier_windows(base, _word_hashes, WIDTH, GROUP)
@@ -55,7 +55,7 @@ def without_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", n
         return pa.concat_arrays(out) if out else pa.array([], RESULT)
 
     none = F.array().cast("array<struct<start:int,size:int>>")
-    joined = base.join(repeats, "id", "left").withColumn(name, cut("text", F.coalesce("spans", none)))
+    joined = base.join(repeats, ["id", "twin"], "left").withColumn(name, cut("text", F.coalesce("spans", none)))
     return unkeyed(joined, docs.drop(name), text, key, name)
 
 

@@ -66,29 +66,29 @@ def phrases(units: np.ndarray, bounds: np.ndarray, width: int, group: int) -> tu
 
 
 def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> DataFrame:
-    """``id, spans``: the windows of each text that also start in a text with a smaller id, as ``start, size`` runs of starts.
+    """``id, twin, spans``: the windows of each text that also start in a text with a smaller id, as ``start, size`` runs of starts.
 
-    ``docs`` has ``id`` and ``text`` (bytes).  Texts without such windows have no row.
-    ``id`` should not be nullable: joins then need no filter, and Spark can deal out the
+    ``docs`` has ``id``, ``twin`` and ``text`` (bytes); ``twin`` tells different texts of
+    one id apart.  Texts without such windows have no row.  ``id`` and ``twin`` should not be nullable: joins then need no filter, and Spark can deal out the
     texts once for all their uses.  Joins meet one row per key on one side, so a passage that many texts share can be
     split over tasks.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, done = batch.column(0).to_numpy(), 0
-            for texts in tb.runs(batch.column(1)):
+            ids, twins, done = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+            for texts in tb.runs(batch.column(2)):
                 text, start, size, trigger, phrase, _ = phrases(*units(texts), width, group)
-                columns = (ids[done + text], trigger.view(np.int64), phrase.view(np.int64), start.astype(np.int32), size.astype(np.int32))
+                columns = (ids[done + text], twins[done + text], trigger.view(np.int64), phrase.view(np.int64), start.astype(np.int32), size.astype(np.int32))
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "trigger", "phrase", "start", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "twin", "trigger", "phrase", "start", "size"])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, done = batch.column(0).to_numpy(), 0
-            for texts in tb.runs(batch.column(1)):
+            ids, twins, done = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+            for texts in tb.runs(batch.column(2)):
                 values, bounds = units(texts)
-                windows, spans = tb.rolling(values, width), batch.column(2).slice(done, len(texts))
+                windows, spans = tb.rolling(values, width), batch.column(3).slice(done, len(texts))
                 sizes = spans.flatten().field("size").to_numpy().astype(np.int64)
                 text = np.repeat(np.arange(len(texts)), np.diff(spans.offsets.to_numpy()))
                 first = spans.flatten().field("start").to_numpy() + bounds[text]
@@ -96,24 +96,24 @@ def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> Da
                 place = np.repeat(first - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
                 text = np.repeat(text, sizes)
                 later = np.repeat(spans.flatten().field("later").to_numpy(zero_copy_only=False), sizes)
-                columns = (windows[place].view(np.int64), ids[done + text], (place - bounds[text]).astype(np.int32), later)
+                columns = (windows[place].view(np.int64), ids[done + text], twins[done + text], (place - bounds[text]).astype(np.int32), later)
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "id", "start", "later"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "id", "twin", "start", "later"])
 
-    found = docs.select("id", "text").mapInArrow(find, "id long, trigger long, phrase long, start int, size int")
+    found = docs.select("id", "twin", "text").mapInArrow(find, "id long, twin long, trigger long, phrase long, start int, size int")
     shared = found.groupBy("trigger").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("trigger")
     found = cut_lineage(found.join(shared, "trigger"))
     kinds = cut_lineage(found.groupBy("trigger", "phrase").agg(F.min("id").alias("first")))
     placed = found.join(kinds, ["trigger", "phrase"])
-    whole = placed.where("first < id").select("id", "start", "size")
+    whole = placed.where("first < id").select("id", "twin", "start", "size")
     # of the first texts of differing phrases around one trigger, all but the very first may repeat single windows
     several = kinds.groupBy("trigger").agg(F.count("*").alias("n"), F.min("first").alias("low")).where("n > 1").drop("n")
     span = F.struct("start", "size", (F.col("low") < F.col("id")).alias("later"))
-    unsure = placed.where("first = id").join(several, "trigger").groupBy("id").agg(F.collect_list(span).alias("spans"))
-    windows = docs.join(unsure, "id").select("id", "text", "spans").mapInArrow(expand, "window long, id long, start int, later boolean")
+    unsure = placed.where("first = id").join(several, "trigger").groupBy("id", "twin").agg(F.collect_list(span).alias("spans"))
+    windows = docs.join(unsure, ["id", "twin"]).select("id", "twin", "text", "spans").mapInArrow(expand, "window long, id long, twin long, start int, later boolean")
     first = windows.groupBy("window").agg(F.min("id").alias("low"))
-    single = windows.where("later").join(first, "window").where("low < id").select("id", "start", F.lit(1).alias("size"))
-    return whole.union(single).groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    single = windows.where("later").join(first, "window").where("low < id").select("id", "twin", "start", F.lit(1).alias("size"))
+    return whole.union(single).groupBy("id", "twin").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 
 def covered_units(spans: pa.Array, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -126,10 +126,17 @@ def covered_units(spans: pa.Array, bounds: np.ndarray, width: int) -> np.ndarray
 
 
 def keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``id, text`` as bytes, and a struct ``rest`` of all columns but the text if there are others; a null key is the smallest."""
+    """``id, twin, text`` as bytes, and a struct ``rest`` of all columns but the text if there are others; a null key is the smallest.
+
+    ``twin`` is odd for a null key.  If any key comes twice, its other bits are a hash of
+    the text: rows that agree in both have the same text, and so the same windows.
+    """
     rest = [c for c in docs.columns if c not in (text, key)]
     smallest = F.lit(-(1 << 63)).cast("long")
-    columns = [F.coalesce(F.col(key).cast("long"), smallest).alias("id"), tb.utf8(text).alias("text")]
+    id = F.coalesce(F.col(key).cast("long"), smallest).alias("id")
+    unique = docs.select(id).groupBy("id").count().where("count > 1").isEmpty()
+    apart = F.lit(0).cast("long") if unique else F.shiftleft(F.xxhash64(tb.utf8(text)), 1)
+    columns = [id, (apart + F.col(key).isNull().cast("long")).alias("twin"), tb.utf8(text).alias("text")]
     return docs.select(*columns, *([F.struct(key, F.col(text).isNull().alias("_no_text"), *rest).alias("rest")] if rest else []))
 
 
@@ -137,6 +144,6 @@ def unkeyed(rows: DataFrame, docs: DataFrame, text: str, key: str, name: str) ->
     """The columns of ``docs`` again from rows made by ``keyed``, and the column ``name``."""
     words = F.decode("text", "UTF-8")
     if "rest" not in rows.columns:
-        return rows.select(F.col("id").alias(key), words.alias(text), name)
+        return rows.select(F.when(F.col("twin") % 2 == 0, F.col("id")).alias(key), words.alias(text), name)
     back = {text: F.when(~F.col("rest._no_text"), words)}
     return rows.select(*[back.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns], name)

@@ -58,6 +58,26 @@ def test_byte_repeats_match_brute_force(spark):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in rows} == want
 
 
+def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
+    rng = random.Random(8)
+    new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared, others = new(60), [new(n) for n in (5, 70, 300, 90)]
+    rows = [(key, " ".join(x)) for key in (None, 3) for x in others]
+    rows += [(None, " ".join(new(9) + shared)), (3, " ".join(new(200) + shared + new(7))), (3, " ".join(new(2))), (4, " ".join(shared + new(1)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    first = {None: -1}
+    for operator, name, width, cut in ((without_passages, "passages", 50, str.split), (without_repeats, "repeats", 100, str.encode)):
+        want = []
+        for key, text in rows:
+            earlier = [cut(t) for k, t in rows if first.get(k, k) < first.get(key, key)]
+            known = {tuple(x[a : a + width]) for x in earlier for a in range(len(x) - width + 1)}
+            units = cut(text)
+            gone = {a + j for a in range(len(units) - width + 1) if tuple(units[a : a + width]) in known for j in range(width)}
+            want.append((str(key), text, len(gone)))
+        got = [(str(r[0]), r[1], r[2]) for r in operator(docs).select("doc_id", "text", f"{name}.n_removed").collect()]
+        assert sorted(got) == sorted(want)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meridian.llm.byte_bpe import read_ranks, with_token_ids
 from meridian.llm.mixing import with_copies
 from meridian.llm.near_copies import copy_classes
-from meridian.llm.passages import without_passages
+from meridian.llm.passages import outside, without_passages
 from meridian.llm.quality import with_quality
 from meridian.runtime import scratch_path
 from meridian.sources.tables import read_table
@@ -33,11 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has.
 
-    A text that loses nothing stays as it is; others are the words left, joined by
-    spaces.  A document that loses all its words goes.
+    What is left of a text keeps its line breaks, tabs and other white space.  A
+    document that loses all its words goes.
     """
     cut = without_passages(docs).where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
-    text = F.when(F.col("passages.n_removed") == 0, F.col("text")).otherwise(F.decode("passages.kept", "UTF-8"))
+    text = F.when(F.col("passages.n_removed") == 0, F.col("text")).otherwise(outside("text", "passages.spans"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

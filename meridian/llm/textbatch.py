@@ -79,8 +79,8 @@ def _encode(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return coded.dictionary, coded.indices.to_numpy()
 
 
-def words(texts: Texts) -> Pieces:
-    """The words of each text: runs of bytes that are not ASCII white space."""
+def word_places(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the data: a run of bytes of one text that are not ASCII white space."""
     solid = ~BLANK[texts.data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
@@ -89,8 +89,13 @@ def words(texts: Texts) -> Pieces:
     edges = edges[(edges > 0) & (edges < len(solid))]
     first[edges] = solid[edges]
     last[edges - 1] = solid[edges - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    distinct, index = _encode(texts.data[solid], np.concatenate(([0], np.cumsum(ends - starts))))
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(texts: Texts) -> Pieces:
+    """The words of each text."""
+    starts, ends = word_places(texts)
+    distinct, index = _encode(texts.data[~BLANK[texts.data]], np.concatenate(([0], np.cumsum(ends - starts))))
     return Pieces(distinct, index, np.searchsorted(starts, texts.bounds))
 
 

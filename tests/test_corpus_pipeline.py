@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import random
+
+import corpus_pipeline
+
+
+def test_text_beside_a_cut_passage_keeps_its_white_space(spark):
+    rng = random.Random(1)
+    header = " ".join(f"h{rng.randrange(10**6)}" for _ in range(60))
+    before, after = "# é\n\n", "\n\ndef f(x):\n\tif x:\n\t\treturn  1\n"
+    texts = [header, before + header + after, header + "\t|\ta  b\r\n" + header + "\n", header, None, " a\n b"]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "row_id long, text string, n_chars long")
+    docs = docs.selectExpr("row_id", "row_id as doc_id", "text", "n_chars")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_passages(spark, docs, "").collect()}
+    want = {0: header, 1: before + after, 2: "\t|\ta  b\r\n\n", 4: None, 5: " a\n b"}
+    assert got == {i: (t, None if t is None else len(t)) for i, t in want.items()}

@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, drop near copies, cut shared passages, mix sources, encode.
 
-Every stage takes the documents that the one before kept and returns their columns;
-``run`` writes each stage's result under the shared checkpoint folder and reads it
-again for the next.
+Every stage takes the documents that the one before kept; ``run`` writes each stage's
+result under the shared checkpoint folder and reads it again for the next.  The first
+stage numbers the rows in ``row_id``, since a ``doc_id`` may be null or come twice.
 """
 
 from __future__ import annotations
@@ -15,30 +15,35 @@ from meridian.llm.mixing import with_copies
 from meridian.llm.near_copies import copy_classes
 from meridian.llm.passages import outside, without_passages
 from meridian.llm.quality import with_quality
-from meridian.runtime import scratch_path
+from meridian.runtime import cut_lineage, scratch_path
 from meridian.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return with_quality(docs).where("quality.kept").select(*docs.columns)
+    """Documents that pass the quality rules, with a ``row_id`` of their own."""
+    return with_quality(docs).where("quality.kept").select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each class of copies and near copies."""
-    first = copy_classes(docs).where("id = class_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each class of copies and near copies: that of smallest ``doc_id``, where null is the smallest.
+
+    ``row_id`` is given anew, in the order of ``doc_id``.
+    """
+    rows = docs.select("row_id", "doc_id").join(copy_classes(docs, key="row_id"), F.col("row_id") == F.col("id"))
+    first = rows.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.*")
+    placed = cut_lineage(first.orderBy("doc_id", "row_id").select("row_id", F.monotonically_increasing_id().alias("place")))
+    return docs.join(placed, "row_id").withColumn("row_id", F.col("place")).select(*docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has.
+    """Documents without the passages that one of smaller ``row_id`` has.
 
     What is left of a text keeps its line breaks, tabs and other white space.  A
     document that loses all its words goes.
     """
-    cut = without_passages(docs).where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
+    cut = without_passages(docs, key="row_id").where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
     text = F.when(F.col("passages.n_removed") == 0, F.col("text")).otherwise(outside("text", "passages.spans"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.drop("row_id").columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.byte_bpe import read_ranks, with_token_ids
+from meridian.llm.byte_bpe import read_ranks, with_decoded, with_token_ids
 from meridian.llm.mixing import with_copies
 from meridian.llm.near_copies import copy_classes
 from meridian.llm.passages import outside, without_passages
 from meridian.llm.quality import with_quality
+from meridian.llm.textbatch import utf8
 from meridian.runtime import cut_lineage, scratch_path
 from meridian.sources.tables import read_table
 
@@ -53,9 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
-    encoded = with_token_ids(docs, read_ranks())
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and whether they decode to its text."""
+    ranks = read_ranks()
+    decoded = with_decoded(with_token_ids(docs, ranks), ranks)
+    n_tokens, exact = (F.octet_length("ids") / 4).cast("long"), F.col("decoded") == utf8("text")
+    return decoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "ids", exact.alias("exact"))
 
 
 STAGES = [

@@ -34,3 +34,9 @@ def test_null_and_repeated_ids_keep_one_row_of_each_text(spark, tmp_path):
     got = [(r.doc_id, r.text) for r in docs.collect()]
     assert sorted((str(i), prose.index(t)) for i, t in got if t in prose) == [("7", 2), ("8", 4), ("None", 0), ("None", 1), ("None", 3)]
     assert len(got) == 7 and sum(passage in t for _, t in got) == 1
+
+
+def test_token_ids_are_decoded_and_compared(spark):
+    texts = ["é\n\tone  two", "", None, "日本語 🎉"]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert [r.exact for r in corpus_pipeline.encode(spark, docs, "").collect()] == [True] * 4

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import graph as g
+from meridian.operators.closeness import closeness
+from meridian.operators.suggestions import suggestions
 from meridian.sources.tables import read_table
 
 SINGLE_REQUEST_ID = 4
@@ -72,8 +74,8 @@ def actor_distance_query(spark: SparkSession, base_dir: str, query_id: int = SIN
 
 
 def actor_distance_batch_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distances per request from one search per source, stopping when its targets are found."""
-    return g.distances(_graph(spark, base_dir), _requests(spark, base_dir))
+    """Distances per request, searched from both ends: far fewer actors are visited than from one end alone."""
+    return g.bidirectional_distances(_graph(spark, base_dir), _requests(spark, base_dir))
 
 
 def bidirectional_distance_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,6 +106,16 @@ def actor_components_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.components(_credits(spark, base_dir))
 
 
+def actor_closeness_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many actors each actor can reach, and how many hops away they are on average."""
+    return closeness(_credits(spark, base_dir))
+
+
+def member_suggestions_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each member, the five others with most contacts in common who are not linked to them yet."""
+    return suggestions(read_table(spark, base_dir, "member_links", ["member_a", "member_b"]))
+
+
 # Plain-SQL statements of the same results ------------------------------------------------
 
 _EDGES_CTE = """
@@ -224,3 +236,16 @@ GROUP BY q.query_id
 DISTANCE_HISTOGRAM_SQL = f"""
 SELECT distance, count(*) AS n_requests FROM ({ACTOR_DISTANCE_BATCH_SQL}) GROUP BY distance
 """
+
+MEMBER_SUGGESTIONS_SQL = """
+WITH link AS MATERIALIZED (
+  SELECT member_a AS m, member_b AS o FROM member_links WHERE member_a <> member_b
+  UNION SELECT member_b, member_a FROM member_links WHERE member_a <> member_b),
+shared AS (
+  SELECT a.m AS member_id, b.o AS suggested_id, count(*) AS n_common
+  FROM link a JOIN link b ON a.o = b.m WHERE a.m <> b.o GROUP BY ALL),
+ranked AS (
+  SELECT member_id, row_number() OVER (PARTITION BY member_id ORDER BY n_common DESC, suggested_id) AS rank, suggested_id, n_common
+  FROM shared ANTI JOIN link ON m = member_id AND o = suggested_id)
+SELECT * FROM ranked WHERE rank <= 5
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meridian.functions.timecols import EIGHT_HOURS_S
 from meridian.operators import trip_joins as tj
 from meridian.operators import trips as tr
+from meridian.operators.matching import round_trips
 from meridian.sources.tables import read_table
 
 RADIUS_M = 100.0
@@ -102,6 +103,11 @@ def return_trips_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return tj.return_trips(_projected(spark, base_dir), RADIUS_M)
 
 
+def round_trip_matching_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real round trips: each ride is matched with at most one ride back, shortest wait first."""
+    return round_trips(_projected(spark, base_dir), RADIUS_M)
+
+
 def return_trip_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return tj.return_trip_count(_projected(spark, base_dir), RADIUS_M)
 

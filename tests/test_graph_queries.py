@@ -16,11 +16,18 @@ CASES = [
     (gq.bfs_tree_query, gq.BFS_TREE_SQL),
     (gq.actor_distance_query, gq.ACTOR_DISTANCE_SQL),
     (gq.actor_distance_batch_query, gq.ACTOR_DISTANCE_BATCH_SQL),
-    (gq.bidirectional_distance_query, gq.BIDIRECTIONAL_DISTANCE_SQL),
     (gq.meeting_vertex_query, gq.MEETING_VERTEX_SQL),
     (gq.distance_histogram_query, gq.DISTANCE_HISTOGRAM_SQL),
 ]
 
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_searches_from_one_end_and_from_both_agree(spark, data_root, scale):
+    read = lambda name: spark.read.parquet(f"{data_root}/{scale}/{name}.parquet")
+    graph, requests = g.CreditGraph(read("cast_credits")), read("distance_requests").select("query_id", "src", "dst")
+    assert_same_rows(frame_rows(g.distances(graph, requests)), frame_rows(g.bidirectional_distances(graph, requests)))
+
+
 # Their SQL statements walk paths row by row, so they run on the two smaller datasets.
 PATH_CASES = [
     (gq.shortest_path_query, gq.SHORTEST_PATH_SQL),

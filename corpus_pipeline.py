@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.byte_bpe import read_ranks, with_decoded, with_token_ids
+from meridian.llm.byte_bpe import read_ranks, with_checked_ids
 from meridian.llm.mixing import with_copies
 from meridian.llm.near_copies import copy_classes
 from meridian.llm.passages import outside, without_passages
 from meridian.llm.quality import with_quality
-from meridian.llm.textbatch import utf8
 from meridian.runtime import cut_lineage, scratch_path
 from meridian.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, with a ``row_id`` of their own."""
+    """Documents that pass the quality rules, with a ``row_id`` of their own in place of any that they had."""
+    docs = docs.drop("row_id")
     return with_quality(docs).where("quality.kept").select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
@@ -33,7 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows = docs.select("row_id", "doc_id").join(copy_classes(docs, key="row_id"), F.col("row_id") == F.col("id"))
     first = rows.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.*")
     placed = cut_lineage(first.orderBy("doc_id", "row_id").select("row_id", F.monotonically_increasing_id().alias("place")))
-    return docs.join(placed, "row_id").withColumn("row_id", F.col("place")).select(*docs.columns)
+    columns = [placed["place"].alias(c) if c == "row_id" else docs[c] for c in docs.columns]
+    return docs.join(placed, docs["row_id"] == placed["row_id"]).select(*columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit integers, and whether they decode to its text."""
-    ranks = read_ranks()
-    decoded = with_decoded(with_token_ids(docs, ranks), ranks)
-    n_tokens, exact = (F.octet_length("ids") / 4).cast("long"), F.col("decoded") == utf8("text")
-    return decoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "ids", exact.alias("exact"))
+    encoded = with_checked_ids(docs.select("doc_id", "lang", "source", "text"), read_ranks())
+    n_tokens = (F.octet_length("encoded.ids") / 4).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "encoded.ids", "encoded.exact")
 
 
 STAGES = [

@@ -173,6 +173,25 @@ def with_decoded(encoded: DataFrame, rank_file: bytes, pattern: str = PATTERN, i
     return encoded.withColumn(name, decode.asNondeterministic()(F.coalesce(F.col(ids), F.lit(b""))))
 
 
+def with_checked_ids(docs: DataFrame, rank_file: bytes, pattern: str = PATTERN, text: str = "text", name: str = "encoded") -> DataFrame:
+    """``docs`` with a struct column ``name``: the token ``ids`` of each text, and whether they decode to its bytes (``exact``).
+
+    One worker per task does both, so the vocabulary is held once.  A null text counts
+    as empty.  A column already called ``name`` is replaced.
+    """
+
+    @F.arrow_udf("ids binary, exact boolean")
+    def encode(column: pa.Array) -> pa.Array:
+        c, out = codec(rank_file, pattern), []
+        for texts in tb.runs(column):
+            ids = c.encode(texts)
+            exact = [a == b for a, b in zip(tb.per_run(ids, c.decode, pa.binary()).to_pylist(), texts.each())]
+            out.append(pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], names=["ids", "exact"]))
+        return pa.concat_arrays(out) if out else pa.array([], pa.struct([("ids", pa.binary()), ("exact", pa.bool_())]))
+
+    return docs.withColumn(name, encode.asNondeterministic()(tb.utf8(text)))
+
+
 def read_ranks(tokenizer_dir: str | None = None, file: str = "byte_bpe_50k.tiktoken") -> bytes:
     """A rank file of the tokenizer folder, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), "rb") as f:

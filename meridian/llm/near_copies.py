@@ -3,9 +3,10 @@
 A sketch of a text holds, for each of several hash functions, the two smallest of
 its occurrence-labelled groups of five words, in text order.  Texts share such a
 pair with a probability that follows their edit similarity, since both the groups
-and their order must agree.  Texts with a shared pair are compared: first with the
-smallest of them, then with all that are not in their class yet.  They are linked if
-their words align with few enough edits.  Linked texts form classes.
+and their order must agree.  Each text is compared with the smallest of those that
+share a pair with it.  Then texts of different classes are compared if they have as
+many pairs in common as near copies have; texts that share just a passage have fewer.
+They are linked if their words align with few enough edits.  Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from meridian.runtime import cut_lineage
 from meridian.sources.tables import read_table
 
 GROUP = 5
-FUNCTIONS = 24
+FUNCTIONS = 48
+#: Every text meets the first of those with the same key for this many of the functions.
+FIRST_KEYS = 24
 SIMILARITY = 0.8
+#: Texts that both have 0.8 of their groups in the other one agree in 21 of their keys on average, and in 12 nearly always.
+IN_COMMON = 12
 #: Words are counted by this many values of their hash, to tell unlike texts apart without their words.
-KINDS = 256
+KINDS = 512
 #: Texts of a bucket are compared in blocks of about this many.
 BLOCK = 1000
 SKETCH = pa.struct([("digest", pa.binary()), ("keys", pa.list_(pa.int64()))])
@@ -164,54 +169,58 @@ def profiles(texts: tb.Texts) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), packed], fields=list(PROFILE))
 
 
-def _close(group: pa.Table) -> pa.Table:
-    """``a, b, apart``: texts asked for and others of another class whose profiles allow them to align.
+def _close(group: pa.Table, nearest: bool) -> pa.Table:
+    """``a, b, apart``: texts asked for and others of another class with enough keys in common whose profiles allow them to align.
 
-    An edit changes at most two counts by one, so no pair that aligns is left out.
+    An edit changes at most two counts by one, so profiles leave out no pair that aligns.
+    With ``nearest`` each text asked for is given just the one whose profile is most like its own.
     """
     group = group.combine_chunks().sort_by("size")
     size, asked = group["size"].to_numpy(), group["asked"].to_numpy()
     _, kind = np.unique(group["class_id"].to_numpy(), return_inverse=True)
     counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint8).reshape(-1, KINDS)
+    keys = group["keys"].combine_chunks().flatten().to_numpy().reshape(-1, FUNCTIONS)
     others = np.flatnonzero(~asked)
-    size_b, kind_b, counts_b = size[others], kind[others], counts[others]
+    size_b, kind_b, counts_b, keys_b = size[others], kind[others], counts[others], keys[others]
     found = [(np.zeros(0, np.int64),) * 3]
     for a in np.flatnonzero(asked):
         low, high = np.searchsorted(size_b, [int(SIMILARITY * size[a]), int(size[a] / SIMILARITY) + 2])
-        apart = (np.maximum(counts_b[low:high], counts[a]) - np.minimum(counts_b[low:high], counts[a])).sum(axis=1, dtype=np.int64)
-        allowed = ((1 - SIMILARITY) * np.maximum(size_b[low:high], size[a]) + 1e-9).astype(np.int64)
-        b = np.flatnonzero((apart <= 2 * allowed) & (kind_b[low:high] != kind[a]))
-        found.append((np.full(len(b), a), others[low + b], apart[b]))
+        b = low + np.flatnonzero((kind_b[low:high] != kind[a]) & ((keys_b[low:high] == keys[a]).sum(axis=1) >= IN_COMMON))
+        apart = (np.maximum(counts_b[b], counts[a]) - np.minimum(counts_b[b], counts[a])).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(apart <= 2 * ((1 - SIMILARITY) * np.maximum(size_b[b], size[a]) + 1e-9).astype(np.int64))
+        near = near[np.argsort(apart[near], kind="stable")[:1]] if nearest else near
+        found.append((np.full(len(near), a), others[b[near]], apart[near]))
     a, b, apart = map(np.concatenate, zip(*found))
     return pa.table({"a": group["id"].take(pa.array(a)), "b": group["id"].take(pa.array(b)), "apart": apart})
 
 
-def _across_classes(buckets: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a, b, apart``: all pairs that share a bucket but no class, but for those whose profiles rule out that they align.
+def _across_classes(sketched: DataFrame, classes: DataFrame, nearest: bool) -> DataFrame:
+    """``a, b``: pairs of no common class that have ``IN_COMMON`` keys in common, but for those whose profiles rule out that they align.
 
-    The texts outside a bucket's largest class are compared with all its texts, so a
-    large class costs no pairs within itself.
+    A bucket takes two neighbouring keys of a text together, so texts with few keys in
+    common rarely meet.  The texts outside a bucket's largest class are compared with
+    all its texts, so a large class costs no pairs within itself.  With ``nearest`` each
+    text is paired with the most similar one only.
     """
-
-    @F.arrow_udf("size long, counts binary")
-    def profile(column: pa.Array) -> pa.Array:
-        return tb.per_run(column, profiles, PROFILE)
-
+    two = lambda i: F.xxhash64(F.lit(i), F.get("keys", F.lit(i)), F.get("keys", F.lit((i + 1) % FUNCTIONS)))
+    buckets = sketched.select("id", F.explode(F.array(*[two(i) for i in range(FUNCTIONS)])).alias("bucket"))
     placed = buckets.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("class_id"))
     held = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket")
     mixed = held.agg(F.max_by("class_id", F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("most < n")
     blocks = lambda n: F.ceil(n / F.lit(BLOCK)).cast("int")
     mixed = mixed.select("bucket", "main", blocks(F.col("n") - F.col("most")).alias("rows"), blocks(F.col("n")).alias("columns"))
     placed = cut_lineage(placed.join(mixed, "bucket"))
-    known = texts.join(placed.select("id").distinct(), "id", "left_semi").select("id", profile.asNondeterministic()("text").alias("p"))
-    placed = placed.join(known.select("id", "p.size", "p.counts"), "id")
+    placed = placed.join(sketched, "id")
     own, every = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["bucket", "id", "class_id", "size", "counts"]
+    columns = ["bucket", "id", "class_id", "size", "counts", "keys"]
     asked = placed.where("class_id != main").select(*columns, F.lit(True).alias("asked"), own("rows").alias("i"), every("columns").alias("j"))
     others = placed.select(*columns, F.lit(False).alias("asked"), every("rows").alias("i"), own("columns").alias("j"))
     kind = buckets.schema["id"].dataType.simpleString()
-    pairs = asked.union(others).groupBy("bucket", "i", "j").applyInArrow(_close, f"a {kind}, b {kind}, apart long")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "apart").distinct()
+    groups = asked.union(others).groupBy("bucket", "i", "j")
+    pairs = groups.applyInArrow(lambda group: _close(group, nearest), f"a {kind}, b {kind}, apart long")
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -227,29 +236,27 @@ def copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     def sketch(column: pa.Array) -> pa.Array:
         return tb.per_run(column, sketches, SKETCH)
 
+    @F.arrow_udf("size long, counts binary")
+    def profile(column: pa.Array) -> pa.Array:
+        return tb.per_run(column, profiles, PROFILE)
+
     rows = docs.select(F.col(key).alias("id"), sketch.asNondeterministic()(tb.utf8(text)).alias("s")).select("id", "s.digest", "s.keys")
     rows = cut_lineage(rows.where("digest is not null"))
     # equal texts are compared once, through the first of them
     rows = cut_lineage(rows.join(rows.groupBy("digest").agg(F.min("id").alias("first")), "digest"))
     firsts = rows.where("id = first").select("id", "keys")
 
-    near = cut_lineage(_to_first(firsts.select("id", F.posexplode("keys").alias("place", "bucket"))))
+    near = cut_lineage(_to_first(firsts.select("id", F.posexplode(F.slice("keys", 1, FIRST_KEYS)).alias("place", "bucket"))))
     texts = docs.select(F.col(key).alias("id"), tb.utf8(text).alias("text"))
     texts = cut_lineage(texts.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
-    links = cut_lineage(_verified(near.select("a", "b").distinct(), texts))
+    compared = near.select("a", "b").distinct()
+    links = cut_lineage(_verified(compared, texts))
     # a text that isn't like the first of its bucket may be like any other
-    buckets = near.select("bucket", F.col("a").alias("id")).union(near.select("bucket", "b").distinct())
-    left = cut_lineage(_across_classes(buckets, connected(links), texts).join(near.select("a", "b").distinct(), ["a", "b"], "left_anti"))
+    sketched = cut_lineage(firsts.join(texts.select("id", profile.asNondeterministic()("text").alias("p")), "id").select("id", "keys", "p.size", "p.counts"))
     # the most similar ones go first: most of the other pairs are in one class then
-    ends = left.union(left.select("b", "a", "apart")).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-    nearest = cut_lineage(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links = cut_lineage(links.union(_verified(nearest, texts)))
-    classes = connected(links)
-    for end in "ab":
-        known = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
-        left = left.join(known, end, "left")
-    apart = left.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti")
-    links = links.union(_verified(apart, texts))
+    for nearest in (True, True, False):
+        pairs = cut_lineage(_across_classes(sketched, connected(links), nearest).join(compared, ["a", "b"], "left_anti"))
+        compared, links = compared.union(pairs), cut_lineage(links.union(_verified(pairs, texts)))
     copies = rows.where("id != first").select("id", "first")
     classes = connected(links.union(copies))
     return docs.select(F.col(key).alias("id")).join(classes, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("class_id"))

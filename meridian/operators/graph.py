@@ -83,7 +83,9 @@ def approx_co_actor_counts(edges: DataFrame, lg_config_k: int = 16) -> DataFrame
 def undirected_edges(edges_uv: DataFrame) -> DataFrame:
     """Each undirected edge ``(u, v)`` stored in both directions, once each, without self-loops."""
     e = edges_uv.where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))).select("u", "v")
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    # both directions come from one pass over the edges, which may be costly to make
+    ends = F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+    return e.select(ends.alias("edge")).select("edge.u", "edge.v").distinct()
 
 
 def link_credits(links: DataFrame) -> DataFrame:

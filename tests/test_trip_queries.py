@@ -1,5 +1,6 @@
 import pytest
 
+from meridian.operators.trip_joins import approx_return_trip_count
 from meridian.plans import trip_queries as tq
 from tests.helpers import assert_same_rows, duckdb_rows, frame_rows
 
@@ -39,3 +40,11 @@ def test_estimate_within_ten_percent(spark, data_root, scale):
     exact = tq.return_trip_count_query(spark, base).collect()[0]["n_pairs"]
     est = tq.approx_return_trip_count_query(spark, base).collect()[0]["n_pairs_est"]
     assert abs(est - exact) <= 0.1 * exact
+
+
+def test_estimate_from_a_thin_sample_is_near(spark, data_root):
+    """Three trips a place and day are few enough that busy places are thinned out."""
+    base = f"{data_root}/sf0.1"
+    exact = tq.return_trip_count_query(spark, base).collect()[0]["n_pairs"]
+    est = approx_return_trip_count(tq.trip_projection_query(spark, base), per_place=3).collect()[0]["n_pairs_est"]
+    assert est != exact and abs(est - exact) <= 0.1 * exact

@@ -120,21 +120,18 @@ class Codec:
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.vocabulary, self.split = Vocabulary(rank_file), regex.compile(pattern)
-        self.words: dict[str, bytes] = {}
         self.memo = tb.Memo(self.parts)
 
     def parts(self, parts: list[bytes]) -> list[bytes]:
         """Ids of each text part; new words go in order, so that each is an edit near the end of the one before."""
         split = [self.split.findall(x.decode()) for x in parts]
-        if len(self.words) > self.memo.size:
-            self.words.clear()
-        word = PrefixTokens(self.vocabulary)
-        for new in sorted({x for found in split for x in found}.difference(self.words)):
+        word, ids = PrefixTokens(self.vocabulary), {}
+        for new in sorted({x for found in split for x in found}):
             raw = new.encode()
             same = len(os.path.commonprefix((raw, word.raw)))
             word.replace(same, len(word.raw), raw[same:])
-            self.words[new] = array("I", word.ids()).tobytes()
-        return [b"".join([self.words[x] for x in found]) for found in split]
+            ids[new] = array("I", word.ids()).tobytes()
+        return [b"".join([ids[x] for x in found]) for found in split]
 
     def encode(self, texts: tb.Texts) -> pa.Array:
         return tb.binaries(*tb.encode_texts(texts, self.memo))

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 
+#: Printable ASCII characters but the space: letters and digits, and all other marks.
+SOLID = np.zeros(256, dtype=bool)
+SOLID[33:127] = True
+SIGN = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+MARK = SOLID & ~SIGN
+
 #: Texts are handled in runs of about this many bytes, to bound a task's memory.
 RUN_BYTES = 1 << 20
 
@@ -67,6 +73,14 @@ def runs(column: pa.Array, size: int = RUN_BYTES) -> Iterator[Texts]:
         start = end
 
 
+def listed(column: pa.Array) -> list[bytes]:
+    """The values of a large binary column without nulls; several times faster than ``to_pylist``."""
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1].tolist()
+    raw = column.buffers()[2]
+    raw = raw.to_pybytes() if raw is not None else b""
+    return [raw[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
 def per_run(column: pa.Array, work: Callable[[Texts], pa.Array], kind: pa.DataType) -> pa.Array:
     """Apply ``work`` to each run of a column and join the results."""
     done = [work(texts) for texts in runs(column)]
@@ -99,8 +113,8 @@ def words(texts: Texts) -> Pieces:
     return Pieces(distinct, index, np.searchsorted(starts, texts.bounds))
 
 
-def chunks(texts: Texts, at: bytes = b"\t\n\v\f\r ") -> Pieces:
-    """Cut each text where a byte of ``at`` follows something other than white space; the parts joined give the text.
+def _cuts(texts: Texts, at: bytes) -> np.ndarray:
+    """Places where a text starts or a byte of ``at`` follows something other than white space.
 
     A place after a multi-byte character is a cut only where that character is a
     letter of the Latin-1 block, so that no run of Unicode white space is parted.
@@ -115,14 +129,35 @@ def chunks(texts: Texts, at: bytes = b"\t\n\v\f\r ") -> Pieces:
     cut[1:] &= plain
     edges = texts.bounds[:-1]
     cut[edges[edges < len(cut)]] = True
+    return cut
+
+
+def _parted(texts: Texts, cut: np.ndarray) -> Pieces:
     starts = np.flatnonzero(cut)
-    distinct, index = _encode(data, np.append(starts, len(data)))
+    distinct, index = _encode(texts.data, np.append(starts, len(texts.data)))
     return Pieces(distinct, index, np.searchsorted(starts, texts.bounds))
 
 
+def chunks(texts: Texts, at: bytes = b"\t\n\v\f\r ") -> Pieces:
+    """Cut each text where a byte of ``at`` follows something other than white space; the parts joined give the text."""
+    return _parted(texts, _cuts(texts, at))
+
+
+def bare_words(texts: Texts) -> Pieces:
+    """Like ``chunks``, with words also parted from ASCII marks beside them and from a single line break or tab before.
+
+    The split patterns of byte-level BPE never join what is parted here.  An
+    apostrophe stays with the letters behind it, as they may be a contraction.
+    """
+    data, cut = texts.data, _cuts(texts, b"\t\n\v\f\r ")
+    before, here = data[:-1], data[1:]
+    cut[1:] |= (cut[:-1] & BLANK[before] & (before != 32) & SOLID[here]) | (SIGN[before] & MARK[here]) | (MARK[before] & (before != 39) & SIGN[here])
+    return _parted(texts, cut)
+
+
 def hashes(distinct: pa.Array) -> np.ndarray:
     """A 64-bit hash of each part, the same in every process."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
+    return np.fromiter(map(xxhash.xxh64_intdigest, listed(distinct)), np.uint64, len(distinct))
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -147,25 +182,27 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class Memo:
-    """Token ids of text parts, each encoded once by a worker until ``size`` parts are held; then it starts anew."""
+    """Token ids of text parts that a worker has met: up to ``size`` new ones, and those used while the ``size`` before came in."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], size: int = 200_000):
-        self.encode, self.size, self.known = encode, size, {}
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], size: int = 100_000):
+        self.encode, self.size, self.known, self.older = encode, size, {}, {}
 
     def __call__(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts one after the other, and the bounds of each part in them."""
-        names = parts.to_pylist()
+        names = listed(parts)
         if len(self.known) > self.size:
-            self.known.clear()
-        new = [x for x in names if x not in self.known]
+            self.known, self.older = {}, self.known
+        unseen = [x for x in names if x not in self.known]
+        new = [x for x in unseen if x not in self.older]
+        self.known.update((x, self.older[x]) for x in unseen if x in self.older)
         self.known.update(zip(new, self.encode(new), strict=True))
         ids = [self.known[x] for x in names]
         return np.frombuffer(b"".join(ids), np.uint32), np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)))
 
 
 def encode_texts(texts: Texts, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of several texts, and the bounds of each text in them."""
-    found = chunks(texts)
+    """Byte-level BPE ids of several texts, and the bounds of each text in them."""
+    found = bare_words(texts)
     ids, ends = spread(*memo(found.distinct), found.index)
     return ids, ends[found.bounds]
 

@@ -47,19 +47,27 @@ class Encoder:
             self.sizes[i] = len(token)
         self.memo = tb.Memo(self.parts)
 
-    def ids(self, raw: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(raw.decode(), add_special_tokens=False).ids, np.uint32)
+    def ids(self, text: str) -> np.ndarray:
+        # the form for batches can leave out where each token lies, which takes a third of the time
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def parts(self, parts: list[bytes]) -> list[bytes]:
-        """Ids of each part; parts that are a space and a word go to the library joined, which is faster."""
-        out: dict[bytes, bytes] = {}
-        plain = [x for x in parts if x[:1] == b" " and x[-1] < 0x80 and not tb.BLANK[x[-1]]]
-        for start in range(0, len(plain), 2000):
-            group = plain[start : start + 2000]
-            ids = self.ids(b"".join(group))
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x) for x in group])) + 1
-            out.update(zip(group, [x.tobytes() for x in np.split(ids, ends[:-1])]))
-        return [out[x] if x in out else self.ids(x).tobytes() for x in parts]
+        """Ids of each part; words and marks go to the library many at a time, a line each, which is faster.
+
+        A line break before a word, or before a space and a word, is always split off
+        as a token of its own, which is taken out again.
+        """
+        texts = [x.decode() for x in parts]
+        plain = [i for i, x in enumerate(texts) if not (x[-1].isspace() or x.removeprefix(" ")[0].isspace())]
+        out: list[bytes | None] = [None] * len(parts)
+        for start in range(0, len(plain), 200):
+            group = plain[start : start + 200]
+            ids = self.ids("\n".join([texts[i] for i in group]) + "\n")
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(parts[i]) + 1 for i in group])) + 1
+            raw, bounds = ids.tobytes(), [0, *(ends * 4).tolist()]
+            for i, a, b in zip(group, bounds, bounds[1:]):
+                out[i] = raw[a : b - 4]
+        return [self.ids(x).tobytes() if found is None else found for x, found in zip(texts, out)]
 
 
 @lru_cache(maxsize=2)
@@ -79,7 +87,7 @@ def train_dictionary(docs: DataFrame, tokenizer: bytes, text: str, key: str, n_d
     @F.arrow_udf("binary")
     def sample(column: pa.Array) -> pa.Array:
         e = encoder(tokenizer)
-        return pa.array([e.ids(x)[:ids_each].astype(f"<u{e.width}").tobytes() for x in column.to_pylist()], pa.binary())
+        return pa.array([e.ids(x.decode())[:ids_each].astype(f"<u{e.width}").tobytes() for x in column.to_pylist()], pa.binary())
 
     samples = [bytes(r[0]) for r in chosen.select(F.xxhash64(key).alias("h"), tb.utf8(text).alias("t")).select(sample("t"), "h").orderBy("h").collect()]
     try:

@@ -33,3 +33,8 @@ def time_bucket(seconds: Column, width_s: int = EIGHT_HOURS_S) -> Column:
 def epoch_day(seconds: Column) -> Column:
     """Calendar date of a clock time given in epoch seconds."""
     return F.date_from_unix_date(floor_div(seconds, 86400).cast("int"))
+
+
+def clock_time(seconds: Column) -> Column:
+    """The clock time, as ``timestamp_ntz``, of whole seconds from 1970-01-01 00:00:00."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.geo import CELL_SLACK, BoxGrid, RadiusGrid, haversine_m, in_range
 from meridian.functions.timecols import EIGHT_HOURS_S, epoch_day, floor_div, time_bucket
+from meridian.operators.hot_keys import split_join
 from meridian.operators.trips import grid_widths
 from meridian.runtime import cut_lineage
 
@@ -284,7 +285,7 @@ def cell_candidates(cells: DataFrame) -> DataFrame:
 
     ``cells`` carries the grid cells and time buckets of each trip.  b's pickup is
     copied to its 18 neighbouring (cell, bucket) keys and met by a's own dropoff
-    key, so each pair of rows appears once.
+    key, so each pair of rows appears once.  Busy keys are split over several tasks.
     """
     from meridian.operators.trips import expand_neighbors
 
@@ -295,7 +296,7 @@ def cell_candidates(cells: DataFrame) -> DataFrame:
         F.col("dropoff_lon_cell").alias("lon_cell"),
         F.col("dropoff_bucket").alias("time_cell"),
     )
-    return to.join(back, ["time_cell", "lat_cell", "lon_cell"], "inner").select("to_trip_id", "back_trip_id")
+    return split_join(to, back, ["time_cell", "lat_cell", "lon_cell"]).select("to_trip_id", "back_trip_id")
 
 
 def following_counts(projected: DataFrame, window_s: int = EIGHT_HOURS_S, block_s: int = 4096) -> DataFrame:

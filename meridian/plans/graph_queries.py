@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import graph as g
 from meridian.operators.closeness import closeness
+from meridian.operators.cores import core_numbers
 from meridian.operators.suggestions import suggestions
 from meridian.sources.tables import read_table
 
@@ -111,6 +112,11 @@ def actor_closeness_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return closeness(_credits(spark, base_dir))
 
 
+def actor_core_numbers_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep each actor lies in the densely linked core of the co-actor graph."""
+    return core_numbers(_credits(spark, base_dir))
+
+
 def member_suggestions_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each member, the five others with most contacts in common who are not linked to them yet."""
     return suggestions(read_table(spark, base_dir, "member_links", ["member_a", "member_b"]))

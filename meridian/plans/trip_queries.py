@@ -14,6 +14,7 @@ from meridian.functions.timecols import EIGHT_HOURS_S
 from meridian.operators import trip_joins as tj
 from meridian.operators import trips as tr
 from meridian.operators.matching import round_trips
+from meridian.operators.traffic import peak_rides_by_hour
 from meridian.sources.tables import read_table
 
 RADIUS_M = 100.0
@@ -103,6 +104,11 @@ def return_trips_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return tj.return_trips(_projected(spark, base_dir), RADIUS_M)
 
 
+def peak_rides_by_hour_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The largest number of rides under way at once in each hour, whatever their coordinates."""
+    return peak_rides_by_hour(tr.project_trips(_trips(spark, base_dir, _PROJECTED_INPUT)))
+
+
 def round_trip_matching_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Real round trips: each ride is matched with at most one ride back, shortest wait first."""
     return round_trips(_projected(spark, base_dir), RADIUS_M)
@@ -326,3 +332,14 @@ RETURN_TRIPS_JOB_SQL = f"""
 WITH {_PROJECTED_CTE}, {_PAIRS_100}
 SELECT CAST(100 AS BIGINT) AS radius_m, count(*) AS n_pairs FROM pairs
 """
+
+PEAK_RIDES_BY_HOUR_SQL = """
+WITH ride AS (
+  SELECT DISTINCT trip_id, date_trunc('second', tpep_pickup_datetime) AS p, date_trunc('second', tpep_dropoff_datetime) AS d FROM taxi_trips),
+moment AS (
+  SELECT DISTINCT p AS t FROM ride WHERE p < d
+  UNION SELECT unnest(generate_series(date_trunc('hour', p), d - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) FROM ride WHERE p < d),
+busy AS (SELECT t, count(*) AS n FROM moment JOIN ride ON p <= t AND t < d GROUP BY t)
+SELECT date_trunc('hour', t) AS hour_start, max(n) AS peak_rides, arg_max(t, (n, -epoch(t))) AS peak_time
+FROM busy GROUP BY 1
+"""

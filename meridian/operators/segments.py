@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.running import with_running_totals
+
 
 def whole_units(quantity: Column) -> Column:
     """Integer part of a quantity, cut toward zero (17.9 gives 17, -1.5 gives -1)."""
@@ -193,3 +195,19 @@ def segment_quantity_distribution(lineitem: DataFrame, orders: DataFrame, custom
         .groupBy("segment", "units")
         .agg(F.sum("n").cast("bigint").alias("n_items"))
     )
+
+
+def key_customers(lineitem: DataFrame, orders: DataFrame, customer: DataFrame) -> DataFrame:
+    """``segment, rank, c_custkey, quantity, running_quantity``: the fewest customers with half of each segment's quantity.
+
+    Customers are ranked by the quantity they ordered, ties by the smaller key.
+    Repeated orders and customers multiply nothing; repeated line items count each time.
+    """
+    per_order = lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum("l_quantity").alias("quantity"))
+    placed = orders.select("o_orderkey", F.col("o_custkey").alias("c_custkey")).distinct()
+    per_customer = placed.join(per_order, "o_orderkey").groupBy("c_custkey").agg(F.sum("quantity").cast("decimal(25,2)").alias("quantity"))
+    members = customer.select(F.col("c_mktsegment").alias("segment"), "c_custkey").distinct()
+    ranked = with_running_totals(members.join(per_customer.where("quantity > 0"), "c_custkey"), "segment", [F.desc("quantity"), F.col("c_custkey")], "quantity")
+    return ranked.where((F.col("running") - F.col("quantity")) * 2 < F.col("total")).select(
+        "segment", F.col("rank").cast("bigint").alias("rank"), "c_custkey", "quantity", F.col("running").cast("decimal(25,2)").alias("running_quantity")
+    )

@@ -89,6 +89,13 @@ def segment_avg_text_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_text_job(spark, _lines(spark, base_dir), requests, output_root(spark, "segment_avg_text_job"))
 
 
+def segment_key_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The few customers who together account for half of the quantity ordered in each segment, from raw text."""
+    lines, root = _lines(spark, base_dir), output_root(spark, "segment_key_customers")
+    tables = {relation: tbl_text.load_relation(lines, file_name, f"{root}/{relation}").rows for file_name, (relation, _) in tbl_text.RELATIONS.items()}
+    return seg.key_customers(tables["lineitem"], tables["orders"], tables["customer"])
+
+
 OUTCOMES = ("unreadable", "no_order", "no_customer", "traced")
 
 
@@ -228,6 +235,22 @@ UNION ALL
 SELECT 'unreadable', (SELECT count(*) FROM tpch_lines WHERE file_name = 'lineitem.tbl') - (SELECT count(*) FROM lineitem), NULL
 """
 
+SEGMENT_KEY_CUSTOMERS_SQL = f"""
+WITH customer AS ({TBL_SCAN_CUSTOMER_SQL}),
+orders AS ({TBL_SCAN_ORDERS_SQL}),
+lineitem AS ({TBL_SCAN_LINEITEM_SQL}),
+bought AS (
+  SELECT o.o_custkey AS c_custkey, sum(l.l_quantity) AS quantity
+  FROM (SELECT DISTINCT o_orderkey, o_custkey FROM orders) o JOIN lineitem l ON l.l_orderkey = o.o_orderkey
+  GROUP BY o.o_custkey HAVING sum(l.l_quantity) > 0),
+ranked AS (
+  SELECT c.segment, row_number() OVER w AS rank, b.c_custkey, b.quantity, sum(b.quantity) OVER w AS running_quantity,
+         sum(b.quantity) OVER (PARTITION BY c.segment) AS total
+  FROM (SELECT DISTINCT c_custkey, c_mktsegment AS segment FROM customer) c JOIN bought b USING (c_custkey)
+  WINDOW w AS (PARTITION BY c.segment ORDER BY b.quantity DESC, b.c_custkey ROWS UNBOUNDED PRECEDING))
+SELECT segment, rank, c_custkey, quantity, running_quantity FROM ranked WHERE 2 * (running_quantity - quantity) < total
+"""
+
 ORDERED_RESULT_SINK_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY query_id) AS BIGINT) AS line_no,
        coalesce(CAST(avg_x100 AS VARCHAR), 'NULL') AS value

@@ -178,3 +178,11 @@ def test_write_jobs_match_sql(spark, data_root, scale):
     assert_same_rows(frame_rows(xq.tpch_text_load_query(spark, base)), duckdb_rows(xq.TPCH_TEXT_LOAD_SQL, base, tables))
     assert_same_rows(frame_rows(xq.ordered_result_sink_query(spark, base)), duckdb_rows(xq.ORDERED_RESULT_SINK_SQL, base, tables))
     assert_same_rows(frame_rows(jobs.trips_upsert(spark, base)), duckdb_rows(jobs.TRIPS_UPSERT_SQL, base, tables))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_customers_match_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    got = frame_rows(xq.segment_key_customers_job(spark, base))
+    assert got
+    assert_same_rows(got, duckdb_rows(xq.SEGMENT_KEY_CUSTOMERS_SQL, base, ["tpch_lines"]))

@@ -3,24 +3,29 @@
 A rolling hash picks trigger places that depend on the text around them alone, and
 triggers cut every text into phrases, so a copied stretch gives the same phrases
 wherever it lies.  Equal phrases are one entry of a dictionary with its first
-occurrence.  Only entries that share a trigger but differ need their strings looked
-at one by one; a repeat within one document is found in the same way by the task that
-holds the document.
+occurrence.  Entries that share a trigger but differ may still have strings in common.
+The suffixes of these entries are sorted, and equal neighbours in that order are
+repeats.  A repeat within one document is found by the task that holds the document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import textbatch as tb
-from meridian.llm.phrases import covered_units, earlier_windows, keyed, mixed, phrases, unkeyed
+from meridian.llm.phrases import compared_phrases, covered_units, joined_spans, keyed, mixed, phrases, unkeyed
+from meridian.runtime import cut_lineage
 from meridian.sources.tables import read_table
 
 WIDTH = 100
 GROUP = 24
+#: Suffixes are sorted by one task for all entries around a trigger, up to this many; beyond it strings are dealt out one by one.
+CROWD = 2000
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 RESULT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
@@ -37,8 +42,7 @@ def _own_repeats(texts: tb.Texts) -> np.ndarray:
     _, which, counts = np.unique(key, return_inverse=True, return_counts=True)
     again = np.flatnonzero(counts[which] > 1) if len(key) else np.zeros(0, int)
     first, size, text = (start + texts.bounds[text])[again], size[again], text[again]
-    ends = np.cumsum(size)
-    place = np.repeat(first - ends + size, size) + np.arange(int(ends[-1]) if len(ends) else 0)
+    place = tb.places(first, size)
     value = mixed(windows[place] + np.repeat(text, size).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) if len(place) else np.zeros(0, np.uint64)
     order = np.argsort(value, kind="stable")
     later = order[1:][value[order][1:] == value[order][:-1]] if len(order) else order
@@ -47,6 +51,77 @@ def _own_repeats(texts: tb.Texts) -> np.ndarray:
     return tb.covered(hit, WIDTH, len(texts.data))
 
 
+def _starts(entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all entries, where each of their strings starts in them, and the entry it belongs to."""
+    column = entries.column("data").cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    sizes = np.diff(bounds) - WIDTH + 1
+    return np.frombuffer(column.buffers()[2], np.uint8), tb.places(bounds[:-1], sizes), np.repeat(np.arange(len(column)), sizes)
+
+
+def _sorted_repeats(entries: pa.RecordBatch) -> pa.RecordBatch:
+    """``id, twin, start, size``: runs of strings that an entry with a smaller id also has, from the order of all suffixes."""
+    entries = entries.take(pa.array(np.argsort(entries.column("id").to_numpy(), kind="stable")))
+    data, place, entry = _starts(entries)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, WIDTH)[place].view(f"S{WIDTH}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    ordered = suffixes[order]
+    head = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    ids = entries.column("id").to_numpy()
+    repeated = np.zeros(len(place), bool)
+    # equal strings keep the order of their ids, so the first of them has the least
+    repeated[order] = ids[entry[order]] > ids[entry[order[head]]][np.cumsum(head) - 1]
+    new = np.concatenate(([True], entry[1:] != entry[:-1]))
+    begin = np.flatnonzero(repeated & (new | ~np.concatenate(([False], repeated[:-1]))))
+    stop = np.flatnonzero(repeated & np.append(new[1:] | ~repeated[1:], True))
+    of = entry[begin]
+    start = entries.column("start").to_numpy()[of] + begin - np.searchsorted(entry, of)
+    columns = (ids[of], entries.column("twin").to_numpy()[of], start.astype(np.int32), (stop - begin + 1).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "twin", "start", "size"])
+
+
+def _by_trigger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of entries that come in the order of their triggers; those of one trigger stay together."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        triggers = rest.column("trigger").to_numpy()
+        last = int(np.searchsorted(triggers, triggers[-1]))
+        if last:
+            yield _sorted_repeats(rest.slice(0, last))
+            rest = rest.slice(last)
+    if rest is not None:
+        yield _sorted_repeats(rest)
+
+
+def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every string of the entries."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        data, place, entry = _starts(batch)
+        start = batch.column("start").to_numpy()[entry] + np.arange(len(entry)) - np.searchsorted(entry, entry)
+        columns = [batch.column(c).to_numpy()[entry] for c in ("trigger", "id", "twin")]
+        hashed = tb.rolling(BYTE_HASHES[data], WIDTH)[place].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, hashed, start.astype(np.int32))], names=["trigger", "id", "twin", "string", "start"])
+
+
+def earlier_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``id, twin, spans``: strings of each text that also start in a text with a smaller id, as ``start, size`` runs of starts."""
+    whole, unsure = compared_phrases(docs, _byte_hashes, WIDTH, GROUP)
+    data = F.substring(F.col("text"), F.col("start") + 1, F.col("size") + (WIDTH - 1)).alias("data")
+    entries = cut_lineage(docs.join(unsure, ["id", "twin"]).select("trigger", "id", "twin", "start", data))
+    crowded = cut_lineage(entries.groupBy("trigger").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("trigger"))
+    few = entries.join(crowded, "trigger", "left_anti").repartition("trigger").sortWithinPartitions("trigger")
+    few = few.mapInArrow(_by_trigger, "id long, twin long, start int, size int")
+    strings = entries.join(crowded, "trigger", "left_semi").mapInArrow(_string_hashes, "trigger long, id long, twin long, string long, start int")
+    first = strings.groupBy("trigger", "string").agg(F.min("id").alias("low"))
+    many = strings.join(first, ["trigger", "string"]).where("low < id").withColumn("size", F.lit(1))
+    return joined_spans(whole, few, many)
+
+
 def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", name: str = "repeats") -> DataFrame:
     """``docs`` with a struct column ``name``: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left.
 
@@ -56,7 +131,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", na
     key counts as the smallest.  Rows may share a key; neither comes before the other.
     """
     base = keyed(docs.drop(name), text, key)
-    repeats = earlier_windows(base, _byte_hashes, WIDTH, GROUP)
+    repeats = earlier_strings(base)
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ and single windows only where different phrases share a trigger.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +66,13 @@ def phrases(units: np.ndarray, bounds: np.ndarray, width: int, group: int) -> tu
     return text, first - bounds[text], size, groups[trigger[first].astype(np.int64)], phrase, windows
 
 
-def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> DataFrame:
-    """``id, twin, spans``: the windows of each text that also start in a text with a smaller id, as ``start, size`` runs of starts.
+def compared_phrases(docs: DataFrame, units: Units, width: int, group: int) -> tuple[DataFrame, DataFrame]:
+    """Phrases that a text with a smaller id also has, and those whose single windows may still start in one.
 
+    Both are rows of ``id, twin, trigger, start, size``; the second also say in ``later``
+    whether another text with a phrase around the same trigger has a smaller id.
     ``docs`` has ``id``, ``twin`` and ``text`` (bytes); ``twin`` tells different texts of
-    one id apart.  Texts without such windows have no row.  ``id`` and ``twin`` should not be nullable: joins then need no filter, and Spark can deal out the
+    one id apart.  ``id`` and ``twin`` should not be nullable: joins then need no filter, and Spark can deal out the
     texts once for all their uses.  Joins meet one row per key on one side, so a passage that many texts share can be
     split over tasks.
     """
@@ -83,6 +86,30 @@ def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> Da
                 done += len(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "twin", "trigger", "phrase", "start", "size"])
 
+    found = docs.select("id", "twin", "text").mapInArrow(find, "id long, twin long, trigger long, phrase long, start int, size int")
+    shared = found.groupBy("trigger").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("trigger")
+    found = cut_lineage(found.join(shared, "trigger"))
+    kinds = cut_lineage(found.groupBy("trigger", "phrase").agg(F.min("id").alias("first")))
+    placed = found.join(kinds, ["trigger", "phrase"])
+    columns = ["id", "twin", "trigger", "start", "size"]
+    # of the first texts of differing phrases around one trigger, all but the very first may repeat single windows
+    several = kinds.groupBy("trigger").agg(F.count("*").alias("n"), F.min("first").alias("low")).where("n > 1").drop("n")
+    unsure = placed.where("first = id").join(several, "trigger").select(*columns, (F.col("low") < F.col("id")).alias("later"))
+    return placed.where("first < id").select(*columns), unsure
+
+
+def joined_spans(*found: DataFrame) -> DataFrame:
+    """``id, twin, spans`` of rows ``id, twin, start, size`` from several places."""
+    rows = reduce(DataFrame.union, [f.select("id", "twin", "start", "size") for f in found])
+    return rows.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+
+
+def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> DataFrame:
+    """``id, twin, spans``: the windows of each text that also start in a text with a smaller id, as ``start, size`` runs of starts.
+
+    Texts without such windows have no row.  ``docs`` is as for ``compared_phrases``.
+    """
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, twins, done = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
@@ -92,28 +119,19 @@ def earlier_windows(docs: DataFrame, units: Units, width: int, group: int) -> Da
                 sizes = spans.flatten().field("size").to_numpy().astype(np.int64)
                 text = np.repeat(np.arange(len(texts)), np.diff(spans.offsets.to_numpy()))
                 first = spans.flatten().field("start").to_numpy() + bounds[text]
-                ends = np.cumsum(sizes)
-                place = np.repeat(first - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
+                place = tb.places(first, sizes)
                 text = np.repeat(text, sizes)
                 later = np.repeat(spans.flatten().field("later").to_numpy(zero_copy_only=False), sizes)
                 columns = (windows[place].view(np.int64), ids[done + text], twins[done + text], (place - bounds[text]).astype(np.int32), later)
                 done += len(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "id", "twin", "start", "later"])
 
-    found = docs.select("id", "twin", "text").mapInArrow(find, "id long, twin long, trigger long, phrase long, start int, size int")
-    shared = found.groupBy("trigger").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("trigger")
-    found = cut_lineage(found.join(shared, "trigger"))
-    kinds = cut_lineage(found.groupBy("trigger", "phrase").agg(F.min("id").alias("first")))
-    placed = found.join(kinds, ["trigger", "phrase"])
-    whole = placed.where("first < id").select("id", "twin", "start", "size")
-    # of the first texts of differing phrases around one trigger, all but the very first may repeat single windows
-    several = kinds.groupBy("trigger").agg(F.count("*").alias("n"), F.min("first").alias("low")).where("n > 1").drop("n")
-    span = F.struct("start", "size", (F.col("low") < F.col("id")).alias("later"))
-    unsure = placed.where("first = id").join(several, "trigger").groupBy("id", "twin").agg(F.collect_list(span).alias("spans"))
+    whole, unsure = compared_phrases(docs, units, width, group)
+    unsure = unsure.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "size", "later")).alias("spans"))
     windows = docs.join(unsure, ["id", "twin"]).select("id", "twin", "text", "spans").mapInArrow(expand, "window long, id long, twin long, start int, later boolean")
     first = windows.groupBy("window").agg(F.min("id").alias("low"))
-    single = windows.where("later").join(first, "window").where("low < id").select("id", "twin", "start", F.lit(1).alias("size"))
-    return whole.union(single).groupBy("id", "twin").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    single = windows.where("later").join(first, "window").where("low < id")
+    return joined_spans(whole, single.withColumn("size", F.lit(1)))
 
 
 def covered_units(spans: pa.Array, bounds: np.ndarray, width: int) -> np.ndarray:

@@ -175,6 +175,12 @@ def spread(values: np.ndarray, bounds: np.ndarray, index: np.ndarray) -> tuple[n
     return values[at], ends
 
 
+def places(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes[i]`` places from ``first[i]`` on, for each ``i``."""
+    ends = np.cumsum(sizes)
+    return np.repeat(first - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
+
+
 def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The parts of ``data`` between neighbouring ``bounds``, counted in items, as binary values."""
     offsets = np.ascontiguousarray(bounds * data.itemsize, np.int32)

@@ -5,9 +5,10 @@ import random
 import numpy as np
 
 from meridian.llm import languages, mixing, quality, top_k
-from meridian.llm.byte_repeats import without_repeats
+from meridian.llm.byte_repeats import earlier_strings, without_repeats
 from meridian.llm.near_copies import aligned, copy_classes, edit_distances, sketches
 from meridian.llm.passages import without_passages
+from meridian.llm.phrases import keyed
 from meridian.llm.textbatch import Texts
 
 
@@ -58,6 +59,19 @@ def test_byte_repeats_match_brute_force(spark):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in rows} == want
 
 
+def test_sorted_suffixes_and_single_strings_find_the_same(spark):
+    texts, known, want = repeated_texts() + ["\0" * 150, "\0" * 99 + "a" + "\0" * 120], set(), set()
+    for i, text in enumerate(texts):
+        raw = (text or "").encode()
+        parts = [raw[a : a + 100] for a in range(len(raw) - 99)]
+        want |= {(i, a) for a, part in enumerate(parts) if part in known}
+        known.update(parts)
+    base = keyed(frame(spark, texts), "text", "doc_id")
+    for crowd in (0, 5, 2000):
+        rows = earlier_strings(base, crowd).select("id", "spans").collect()
+        assert {(r.id, a) for r in rows for s in r.spans for a in range(s.start, s.start + s.size)} == want
+
+
 def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
     rng = random.Random(8)
     new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]

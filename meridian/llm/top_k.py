@@ -2,10 +2,10 @@
 
 A score is the sum of partial scores over slices of the vector.  First every block
 of vectors gives, for each query, the best entries of each slice; the k-th best full
-score among them is a safe cutoff.  An entry of the result can't lie below the
-cutoff in total, so in at least one of the m slices it has at least the cutoff
-divided by m.  The second phase collects just the entries that do, and the third
-resolves their full scores and ranks them.
+score among them is a safe cutoff, sent along with the query.  The second phase scores
+all slices but the last, and collects the entries that can still reach the cutoff: the
+last slice adds at most the product of its lengths.  The third scores the last slice
+for those alone and ranks them.
 """
 
 from __future__ import annotations
@@ -22,8 +22,14 @@ from meridian.runtime import cut_lineage
 from meridian.sources.tables import read_table
 
 SLICES = 4
-QUERY_BLOCK = 512
+#: Queries and vectors of a block; a task scores ``AT_ONCE`` queries of a block at a time.
+QUERY_BLOCK = 4096
 ROW_BLOCK = 4096
+AT_ONCE = 512
+#: Pairs of one query and one vector that are scored at a time.
+PAIRS = 1 << 17
+#: Bounds are real numbers; this much of them makes up for their rounding.
+SLACK = 1e-9
 SALTS = 24
 
 
@@ -68,32 +74,58 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return row[rank < k], column[rank < k]
 
 
+def _pair_scores(q: np.ndarray, v: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Inner product of row ``row[i]`` of ``q`` and row ``column[i]`` of ``v`` for each ``i``."""
+    parts = [np.einsum("ij,ij->i", q[row[i : i + PAIRS]], v[column[i : i + PAIRS]]) for i in range(0, len(row), PAIRS)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
+def _local_lists(q: np.ndarray, v: np.ndarray, cuts: np.ndarray, other: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """First phase: the best entries of each slice, and their full scores."""
+    seen = np.zeros(other.shape, bool)
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        seen[_best(np.where(other, q[:, a:b] @ v[:, a:b].T, -np.inf), ids, k)] = True
+    row, column = np.nonzero(seen)
+    return row, column, _pair_scores(q, v, row, column)
+
+
+def _above_cutoff(q: np.ndarray, v: np.ndarray, cuts: np.ndarray, other: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Second phase: entries that can reach the query's cutoff ``low``, and their scores without the last slice."""
+    last = cuts[-2]
+    known = q[:, :last] @ v[:, :last].T
+    most = np.outer(np.linalg.norm(q[:, last:], axis=1), np.linalg.norm(v[:, last:], axis=1)) * (1 + SLACK)
+    row, column = np.nonzero(other & (known + most >= low[:, None]))
+    return row, column, known[row, column]
+
+
 def _meet(queries: DataFrame, blocks: DataFrame, parts: int, k: int, collect: bool) -> DataFrame:
     """``query_id, vec_id, score`` of the entries that each block of vectors gives for each block of queries.
 
-    In the first phase these are the best of each slice, with their full scores.
-    With ``collect`` they are the best full scores among the entries of which some
-    slice reaches its part of the query's cutoff.
+    Without ``collect`` these are the local lists of the first phase, else what the
+    second and third phase leave.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for q_ids, q_low, q_data, ids, data in (x for b in batches for x in zip(*(c.to_pylist() for c in b.columns))):
-            q_ids, low, ids = np.frombuffer(q_ids, np.int64), np.frombuffer(q_low), np.frombuffer(ids, np.int64)
-            q, v = np.frombuffer(q_data).reshape(len(q_ids), -1), np.frombuffer(data).reshape(len(ids), -1)
-            width = min(q.shape[1], v.shape[1])
-            cuts = np.linspace(0, width, SLICES + 1).astype(int)
-            slices = [q[:, a:b] @ v[:, a:b].T for a, b in zip(cuts[:-1], cuts[1:])]
-            total = np.where(q_ids[:, None] == ids, -np.inf, sum(slices))
-            if collect:
-                reach = np.any([s * SLICES >= low[:, None] for s in slices], axis=0)
-                row, column = _best(np.where(reach, total, -np.inf), ids, k)
-            else:
-                seen = np.zeros(total.shape, bool)
-                for s in slices:
-                    seen[_best(np.where(total > -np.inf, s, -np.inf), ids, k)] = True
-                row, column = np.nonzero(seen)
-            found = {"query_id": q_ids[row], "vec_id": ids[column], "score": total[row, column].astype(np.int64)}
-            yield pa.RecordBatch.from_pydict(found)
+        for all_ids, all_low, q_data, ids, data in (tuple(c[i].as_py() for c in b.columns) for b in batches for i in range(len(b))):
+            all_ids, all_low, ids = np.frombuffer(all_ids, np.int64), np.frombuffer(all_low), np.frombuffer(ids, np.int64)
+            all_q, v = np.frombuffer(q_data).reshape(len(all_ids), -1), np.frombuffer(data).reshape(len(ids), -1)
+            width = min(all_q.shape[1], v.shape[1])
+            cuts, v = np.linspace(0, width, SLICES + 1).astype(int), v[:, :width]
+            for start in range(0, len(all_ids), AT_ONCE):
+                q_ids, low, q = (x[start : start + AT_ONCE] for x in (all_ids, all_low, all_q[:, :width]))
+                other = q_ids[:, None] != ids
+                if collect:
+                    row, column, known = _above_cutoff(q, v, cuts, other, low)
+                    score = known + _pair_scores(q[:, cuts[-2] :], v[:, cuts[-2] :], row, column)
+                    kept = score >= low[row]
+                    row, column, score = row[kept], column[kept], score[kept]
+                else:
+                    row, column, score = _local_lists(q, v, cuts, other, ids, k)
+                order = np.lexsort((ids[column], -score, row))
+                row, column, score = row[order], column[order], score[order]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < k
+                found = {"query_id": q_ids[row[first]], "vec_id": ids[column[first]], "score": score[first].astype(np.int64)}
+                yield pa.RecordBatch.from_pydict(found)
 
     # every block of vectors goes to one of several copies of each query block, so the pairs spread over many tasks
     spread = queries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

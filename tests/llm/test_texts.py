@@ -201,3 +201,19 @@ def test_top_k_matches_brute_force(spark):
         order = [i for i in sorted(range(400), key=lambda i: (-(m[i] @ m[q]), i)) if i != q][:5]
         want |= {(q, rank + 1, i, int(m[i] @ m[q])) for rank, i in enumerate(order)}
     assert got == want
+
+
+def test_top_k_with_many_ties_and_more_queries_than_are_scored_at_once(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-1, 2, size=(700, 6))
+    vectors[:9] = 0
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    scores = (vectors * 256) @ (vectors * 256).T
+    want = set()
+    for q in range(700):
+        order = [i for i in np.lexsort((np.arange(700), -scores[q])).tolist() if i != q][:5]
+        want |= {(q, rank + 1, i, int(scores[q, i])) for rank, i in enumerate(order)}
+    assert {tuple(r) for r in top_k.top_k(frame, frame).collect()} == want
+    few = frame.where("vec_id < 3")
+    assert sorted((r.query_id, r.vec_id) for r in top_k.top_k(few, few).collect()) == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
+    assert top_k.top_k(few.limit(0), few).count() == 0 and top_k.top_k(few, few.limit(0)).count() == 0

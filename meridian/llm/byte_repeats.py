@@ -111,12 +111,17 @@ def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def earlier_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``id, twin, spans``: strings of each text that also start in a text with a smaller id, as ``start, size`` runs of starts."""
     whole, unsure = compared_phrases(docs, _byte_hashes, WIDTH, GROUP)
+    unsure = cut_lineage(unsure)
+    crowded = cut_lineage(unsure.groupBy("trigger").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("trigger"))
     data = F.substring(F.col("text"), F.col("start") + 1, F.col("size") + (WIDTH - 1)).alias("data")
-    entries = cut_lineage(docs.join(unsure, ["id", "twin"]).select("trigger", "id", "twin", "start", data))
-    crowded = cut_lineage(entries.groupBy("trigger").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("trigger"))
-    few = entries.join(crowded, "trigger", "left_anti").repartition("trigger").sortWithinPartitions("trigger")
+
+    def entries(kind: str) -> DataFrame:
+        # both kinds, and the caller's join of the spans, use the same shuffled texts
+        return docs.join(unsure.join(crowded, "trigger", kind), ["id", "twin"]).select("trigger", "id", "twin", "start", data)
+
+    few = entries("left_anti").repartition("trigger").sortWithinPartitions("trigger")
     few = few.mapInArrow(_by_trigger, "id long, twin long, start int, size int")
-    strings = entries.join(crowded, "trigger", "left_semi").mapInArrow(_string_hashes, "trigger long, id long, twin long, string long, start int")
+    strings = entries("left_semi").mapInArrow(_string_hashes, "trigger long, id long, twin long, string long, start int")
     first = strings.groupBy("trigger", "string").agg(F.min("id").alias("low"))
     many = strings.join(first, ["trigger", "string"]).where("low < id").withColumn("size", F.lit(1))
     return joined_spans(whole, few, many)

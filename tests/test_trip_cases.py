@@ -1,9 +1,12 @@
 """Return trips on made-up rides whose answer is known."""
 
 import datetime
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from meridian.functions.geo import RadiusGrid, haversine_m
 from meridian.operators import trip_joins as tj
 from meridian.operators import trips as tr
 from meridian.operators.components import connected
@@ -52,3 +55,26 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     found = {r.node: r.component for r in connected(links).collect()}
     assert found == {**{i: 0 for i in range(301)}, 1000: 1000, 1001: 1000}
+
+
+@pytest.mark.parametrize("fold", [1, 2, 4])
+def test_close_points_meet_in_one_cell(spark, fold):
+    rng = random.Random(fold)
+    places = [(40.7, -74.0), (0.0, 180.0), (-89.9995, 10.0), (90.0, 0.0), (65.0, -180.0), (-33.0, 0.0)]
+    near = lambda lat, lon: (max(-90.0, min(90.0, lat + rng.uniform(-0.004, 0.004))), (lon + rng.uniform(-0.004, 0.004) + 180) % 360 - 180)
+    points = spark.createDataFrame([(i, *near(*places[i % len(places)])) for i in range(600)], "id long, lat double, lon double").cache()
+    grid = RadiusGrid(100.0, fold)
+    a = grid.with_neighbour_cells(points, "lat", "lon", "x", "y").select("x", "y", "id", "lat", "lon")
+    b = grid.with_own_cell(points, "lat", "lon", "x", "y").select("x", "y", *[F.col(c).alias(f"b_{c}") for c in points.columns])
+    close = haversine_m(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")) < 100
+    got = sorted(map(tuple, a.join(b, ["x", "y"]).where(close).select("id", "b_id").collect()))
+    want = sorted(map(tuple, points.crossJoin(b.drop("x", "y")).where(close).select("id", "b_id").collect()))
+    assert len(want) > 700 and got == want
+
+
+def test_trips_are_copied_to_few_keys(spark):
+    rng = random.Random(3)
+    place = lambda: (40.7 + rng.random() / 10, -74 + rng.random() / 10)
+    trips = rides(spark, [(i, t := rng.randrange(10**7), t + 600, place(), place()) for i in range(2000)])
+    to, back, _ = tj.keyed_sides(tj.collapse_copies(trips), tj.radius_grid(100.0, tj.EIGHT_HOURS_S), tj.EIGHT_HOURS_S)
+    assert to.count() + back.count() < 7 * 2000

@@ -120,3 +120,21 @@ def test_whole_levels_find_the_shorter_meeting(spark):
     assert g.bidirectional_distances(graph, requests).collect()[0]["distance"] == 3
     path = g.shortest_paths(graph, requests).collect()[0]["path"]
     assert path == [0, 2, 4, 5]
+
+
+def test_only_pairs_that_may_repeat_are_searched_for_repeats(spark):
+    credits = [(1, 10), (2, 10), (3, 10), (1, 11), (2, 11), (4, 11), (4, 11), (5, 12), (6, None), (1, 13)]
+    edges = spark.createDataFrame(credits, "actor_id long, movie_id long")
+    pairs = g._cast_pairs(g._casts(edges)).collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2, True), (1, 2, True), (1, 3, False), (1, 4, False), (2, 3, False), (2, 4, False)]
+    links = {(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)}
+    assert sorted(map(tuple, g.co_actors(edges).collect())) == sorted(links | {(v, u) for u, v in links})
+    assert sorted(map(tuple, g.co_actor_counts(edges).collect())) == [(1, 3), (2, 3), (3, 2), (4, 2), (5, 0)]
+
+
+def test_repeated_and_reversed_edges_are_dropped_before_they_are_doubled(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 3), (4, None), (5, 4)], "u long, v long")
+    both = g.undirected_edges(edges)
+    assert sorted(map(tuple, both.collect())) == [(1, 2), (2, 1), (4, 5), (5, 4)]
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")

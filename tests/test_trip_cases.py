@@ -78,3 +78,10 @@ def test_trips_are_copied_to_few_keys(spark):
     trips = rides(spark, [(i, t := rng.randrange(10**7), t + 600, place(), place()) for i in range(2000)])
     to, back, _ = tj.keyed_sides(tj.collapse_copies(trips), tj.radius_grid(100.0, tj.EIGHT_HOURS_S), tj.EIGHT_HOURS_S)
     assert to.count() + back.count() < 7 * 2000
+
+
+def test_busy_place_is_split_over_tasks(spark):
+    stand = rides(spark, [(i, i, i + 600, HERE, HERE) for i in range(1100)])
+    pairs = tj.radius_join(stand)
+    assert pairs.count() == 1100**2
+    assert "_left_part" in pairs._jdf.queryExecution().optimizedPlan().toString()

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.operators import cores
 from meridian.operators.cores import core_numbers
 from meridian.operators.hot_keys import PARTS, split_join, split_sides
 from meridian.operators.traffic import peak_rides_by_hour
@@ -57,6 +58,15 @@ def test_core_numbers_equal_peeling(spark, data_root, scale):
     assert len(got) == len({r.actor_id for r in got}) and dict(map(tuple, got)) == peeled([tuple(r) for r in credits.collect()])
 
 
+def test_core_numbers_store_no_pairs_of_a_large_cast(spark, monkeypatch):
+    stored, cut = [], cores.cut_lineage
+    monkeypatch.setattr(cores, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    credits = [(a, 0) for a in range(300)] + [(a, 1 + a % 7) for a in range(280, 330)] + [(400, None)]
+    got = core_numbers(spark.createDataFrame(credits, "actor_id long, movie_id long"))
+    assert dict(map(tuple, got.collect())) == peeled(credits)
+    assert max(df.count() for df in stored) < 2 * len(credits)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_peak_rides_match_sql(spark, data_root, scale):
     base = f"{data_root}/{scale}"

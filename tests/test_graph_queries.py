@@ -140,7 +140,7 @@ def test_repeated_and_reversed_edges_are_dropped_before_they_are_doubled(spark):
     assert plan.index("Generate") < plan.index("Aggregate")
 
 
-@pytest.mark.parametrize("question", [g.bfs_levels, g.bfs_tree])
+@pytest.mark.parametrize("question", [g.bfs_levels, g.bfs_tree, g.reachable_counts])
 def test_searches_from_many_actors_share_their_rows(spark, monkeypatch, question):
     stored, cut = [], g.cut_lineage
     monkeypatch.setattr(g, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])

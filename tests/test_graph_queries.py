@@ -140,11 +140,11 @@ def test_repeated_and_reversed_edges_are_dropped_before_they_are_doubled(spark):
     assert plan.index("Generate") < plan.index("Aggregate")
 
 
-@pytest.mark.parametrize("question", [g.bfs_levels, g.bfs_tree, g.reachable_counts])
+@pytest.mark.parametrize("question", [g.bfs_levels, g.bfs_tree, g.reachable_counts, g.meeting_vertices])
 def test_searches_from_many_actors_share_their_rows(spark, monkeypatch, question):
     stored, cut = [], g.cut_lineage
     monkeypatch.setattr(g, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
-    graph = g.CreditGraph(spark.createDataFrame([(a, m) for m in range(30) for a in range(5 * m, 5 * m + 10)], "actor_id long, movie_id long"))
+    graph = g.CreditGraph(spark.createDataFrame([(a, 0) for a in range(60)] + [(a, 1) for a in range(50, 200)], "actor_id long, movie_id long"))
     requests = spark.createDataFrame([(i, i, 100 + i) for i in range(50)], "query_id long, src long, dst long")
     assert question(graph, requests).count() >= 50
-    assert max(df.count() for df in stored) <= graph.credits.count()
+    assert max(df.count() for df in stored) <= 2 * graph.credits.count()

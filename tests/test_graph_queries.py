@@ -144,7 +144,9 @@ def test_repeated_and_reversed_edges_are_dropped_before_they_are_doubled(spark):
 def test_searches_from_many_actors_share_their_rows(spark, monkeypatch, question):
     stored, cut = [], g.cut_lineage
     monkeypatch.setattr(g, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
-    graph = g.CreditGraph(spark.createDataFrame([(a, 0) for a in range(60)] + [(a, 1) for a in range(50, 200)], "actor_id long, movie_id long"))
+    # every source has one co-actor, 1000, through whom it meets all others
+    credits = [(a, m) for m in range(50) for a in (m, 1000)] + [(a, 50) for a in (*range(100, 250), 1000)]
+    graph = g.CreditGraph(spark.createDataFrame(credits, "actor_id long, movie_id long"))
     requests = spark.createDataFrame([(i, i, 100 + i) for i in range(50)], "query_id long, src long, dst long")
     assert question(graph, requests).count() >= 50
     assert max(df.count() for df in stored) <= 2 * graph.credits.count()

@@ -25,6 +25,18 @@ def test_split_join_spreads_hot_keys_and_keeps_all_pairs(spark):
     assert split_join(left.where("false"), right, ["k"]).count() == 0
 
 
+def test_split_join_gathers_neither_side_on_the_driver(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        left, right = (spark.range(50).select((F.col("id") % 5).alias("k"), F.col("id").alias(c)) for c in ("a", "b"))
+        plan = split_join(left, right, ["k"])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "Join" in line and PARTS[0] in line.split("Inner")[0]]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def peeled(credits):
     """Core numbers by taking away an actor of fewest co-actors at a time."""
     casts = collections.defaultdict(set)

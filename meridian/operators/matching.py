@@ -35,8 +35,8 @@ def greedy_matching(pairs: DataFrame, left: str, right: str, order: str) -> Data
 def round_trips(projected: DataFrame, radius_m: float = 100.0, window_s: int = EIGHT_HOURS_S) -> DataFrame:
     """``to_trip_id, back_trip_id, gap_s``: rides matched with rides back, shortest wait first, each ride used once.
 
-    Rows that share a ``trip_id`` are one ride.
+    Rows that share a ``trip_id`` are copies of one ride.
     """
-    pairs = return_pairs(projected.dropDuplicates(["trip_id"]), radius_m, window_s)
+    pairs = return_pairs(projected, radius_m, window_s)
     named = pairs.select(F.col("a_trip_id").alias("to_trip_id"), F.col("b_trip_id").alias("back_trip_id"), (F.col("b_pickup_s") - F.col("a_dropoff_s")).alias("gap_s"))
     return greedy_matching(named, "to_trip_id", "back_trip_id", "gap_s")

@@ -80,6 +80,16 @@ def test_trips_are_copied_to_few_keys(spark):
     assert to.count() + back.count() < 7 * 2000
 
 
+def test_return_pairs_shuffle_each_trip_about_twice_a_side(spark):
+    rng = random.Random(4)
+    place = lambda: (40.7 + rng.random() / 10, -74 + rng.random() / 10)
+    trips = rides(spark, [(i, t := rng.randrange(10**7), t + 600, place(), place()) for i in range(2000)])
+    to, back, _ = tj.keyed_sides(tj.single_rows(trips), tj.radius_grid(100.0, tj.EIGHT_HOURS_S), tj.EIGHT_HOURS_S)
+    assert to.count() + back.count() < 4.5 * 2000
+    plan = tj.return_pairs(trips)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side of the join, none to fold copies
+
+
 def test_busy_place_is_split_over_tasks(spark):
     stand = rides(spark, [(i, i, i + 600, HERE, HERE) for i in range(1100)])
     pairs = tj.radius_join(stand)

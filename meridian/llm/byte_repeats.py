@@ -5,7 +5,9 @@ triggers cut every text into phrases, so a copied stretch gives the same phrases
 wherever it lies.  Equal phrases are one entry of a dictionary with its first
 occurrence.  Entries that share a trigger but differ may still have strings in common.
 The suffixes of these entries are sorted, and equal neighbours in that order are
-repeats.  A repeat within one document is found by the task that holds the document.
+repeats.  Where very many entries share a trigger, those parts of them are kept that have
+most of their bytes in common with another, and only their strings are compared one by one.
+A repeat within one document is found by the task that holds the document.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ WIDTH = 100
 GROUP = 24
 #: Suffixes are sorted by one task for all entries around a trigger, up to this many; beyond it strings are dealt out one by one.
 CROWD = 2000
+#: Up to this many neighbouring strings around a trigger are looked up by the bytes that all of them share.
+PART = 16
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 RESULT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
@@ -96,16 +100,46 @@ def _by_trigger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _sorted_repeats(rest)
 
 
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``part, id, twin, start, data``: the strings of the entries, dealt by how far into them the trigger lies.
+
+    ``part`` is a hash of the bytes that all strings at these distances have in common,
+    so equal strings have equal parts.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        data, place, entry = _starts(batch)
+        groups = mixed(tb.rolling(BYTE_HASHES[data], GROUP))
+        # the trigger is the first such group behind the last string's start, and within the first string
+        sizes = np.bincount(entry, minlength=len(batch))
+        first = place[np.cumsum(sizes) - sizes]
+        near = tb.places(first + sizes - 1, WIDTH - GROUP - sizes + 2)
+        of = np.repeat(np.arange(len(batch)), WIDTH - GROUP - sizes + 2)
+        hit = np.flatnonzero(groups[near] == batch.column("trigger").to_numpy().view(np.uint64)[of])
+        trigger = near[hit[np.searchsorted(of[hit], np.arange(len(batch)))]]
+        kind = (trigger[entry] - place) // PART
+        new = np.flatnonzero(np.concatenate(([True], (entry[1:] != entry[:-1]) | (kind[1:] != kind[:-1]))))
+        of, kind = entry[new], kind[new]
+        common = tb.rolling(BYTE_HASHES[data], WIDTH + 1 - PART)[trigger[of] - kind * PART]
+        part = mixed(common + kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+        start = batch.column("start").to_numpy()[of] + place[new] - first[of]
+        lengths = np.diff(np.append(new, len(place))) + WIDTH - 1
+        strings = tb.binaries(data[tb.places(place[new], lengths)], np.concatenate(([0], np.cumsum(lengths))))
+        columns = (part, batch.column("id").to_numpy()[of], batch.column("twin").to_numpy()[of], start.astype(np.int32), strings)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "id", "twin", "start", "data"])
+
+
 def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for every string of the entries."""
+    """One row for every string of the parts."""
     for batch in batches:
         if not len(batch):
             continue
         data, place, entry = _starts(batch)
         start = batch.column("start").to_numpy()[entry] + np.arange(len(entry)) - np.searchsorted(entry, entry)
-        columns = [batch.column(c).to_numpy()[entry] for c in ("trigger", "id", "twin")]
+        columns = [batch.column(c).to_numpy()[entry] for c in ("part", "id", "twin")]
         hashed = tb.rolling(BYTE_HASHES[data], WIDTH)[place].view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, hashed, start.astype(np.int32))], names=["trigger", "id", "twin", "string", "start"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, hashed, start.astype(np.int32))], names=["part", "id", "twin", "string", "start"])
 
 
 def earlier_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -121,9 +155,11 @@ def earlier_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     few = entries("left_anti").repartition("trigger").sortWithinPartitions("trigger")
     few = few.mapInArrow(_by_trigger, "id long, twin long, start int, size int")
-    strings = entries("left_semi").mapInArrow(_string_hashes, "trigger long, id long, twin long, string long, start int")
-    first = strings.groupBy("trigger", "string").agg(F.min("id").alias("low"))
-    many = strings.join(first, ["trigger", "string"]).where("low < id").withColumn("size", F.lit(1))
+    parts = entries("left_semi").mapInArrow(_shared_parts, "part long, id long, twin long, start int, data binary")
+    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("part")
+    strings = parts.join(shared, "part").mapInArrow(_string_hashes, "part long, id long, twin long, string long, start int")
+    first = strings.groupBy("part", "string").agg(F.min("id").alias("low"))
+    many = strings.join(first, ["part", "string"]).where("low < id").withColumn("size", F.lit(1))
     return joined_spans(whole, few, many)
 
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from meridian.llm import languages, mixing, quality, top_k
+from meridian.llm import byte_repeats, languages, mixing, quality, top_k
 from meridian.llm.byte_repeats import earlier_strings, without_repeats
 from meridian.llm.near_copies import aligned, copy_classes, edit_distances, sketches
 from meridian.llm.passages import without_passages
@@ -72,6 +72,26 @@ def test_sorted_suffixes_and_single_strings_find_the_same(spark):
         assert {(r.id, a) for r in rows for s in r.spans for a in range(s.start, s.start + s.size)} == want
 
 
+def test_only_strings_that_share_most_of_their_bytes_are_compared_one_by_one(spark, monkeypatch):
+    # made-up texts around one common line: only the last repeats more than that
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    line = "the common line of all these texts, once each"
+    texts = [noise(150) + line + noise(150) for _ in range(40)]
+    texts.append(noise(19) + "-" + texts[7][90:260])
+    made, hashed = spark.sparkContext.accumulator(0), byte_repeats._string_hashes
+
+    def counted(batches):
+        for batch in hashed(batches):
+            made.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(byte_repeats, "_string_hashes", counted)
+    rows = earlier_strings(keyed(frame(spark, texts), "text", "doc_id"), 0).select("id", "spans").collect()
+    assert {(r.id, a) for r in rows for s in r.spans for a in range(s.start, s.start + s.size)} == {(40, 20 + a) for a in range(71)}
+    assert 0 < made.value < 1000
+
+
 def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
     rng = random.Random(8)
     new = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
